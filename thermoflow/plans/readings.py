@@ -113,3 +113,65 @@ def station_means_all_readings(spark: SparkSession, tables_dir: str) -> DataFram
     return (parsed_readings(spark, tables_dir, keep=[]).groupBy("station")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_celsius"),
                  F.avg("humidity").alias("mean_humidity")))
+
+
+def station_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each hot reading, its station's cumulative totals.
+
+    Readings are ordered by create time, partition and offset.  Running sums
+    are computed per station and minute of create time and carried across
+    minutes by a per-minute summary, so a busy station is spread over many
+    tasks (see :mod:`thermoflow.operators.ordered`).
+    """
+    from thermoflow.operators.ordered import minute_bucket, with_running
+
+    hot = hot_readings(spark, tables_dir, keep=["partition_id", "msg_offset", "msg_ts"])
+    order = [F.col("msg_ts"), F.col("partition_id"), F.col("msg_offset")]
+    run = with_running(hot, ["station"], order, minute_bucket("msg_ts"),
+                       sums={"count": F.lit(1).cast("long"), "temperatures": F.col("temperature"),
+                             "humidities": F.col("humidity")})
+    return run.select("station", "partition_id", "msg_offset", "count", "temperatures", "humidities")
+
+
+def station_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot totals after dropping records repeated with the same partition, key, value and create time."""
+    from thermoflow.operators.quality import deduplicate_records
+
+    unique = deduplicate_records(tables.readings_topic(spark, tables_dir))
+    lines = unique.select(F.make_valid_utf8(F.col("msg_value").cast("string")).alias("value"))
+    return TT.station_totals(R.hot_fahrenheit(R.parse_readings(lines, "value", keep=[])))
+
+
+def stage_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit table of the rows each stage of the job sees, with its log line."""
+    from thermoflow.operators.trace import stage_trace as trace
+
+    return trace(weather_records(spark, tables_dir))
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per stage over the whole line topic."""
+    from thermoflow.operators.trace import stage_counts as counts
+
+    return counts(weather_records(spark, tables_dir))
+
+
+def export_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings as keyed ``station,C,H`` text lines."""
+    from thermoflow.operators.codecs import export_reading_lines as export
+
+    return export(parsed_readings(spark, tables_dir), keep=COORDS)
+
+
+def export_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot Fahrenheit readings as a station-keyed JSON feed."""
+    from thermoflow.operators.codecs import export_readings_json as export
+
+    return export(hot_readings(spark, tables_dir), keep=COORDS)
+
+
+def export_totals_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot of exact per-station totals in the stored JSON form."""
+    from thermoflow.operators.codecs import export_totals_json as export
+
+    return export(station_totals_exact(spark, tables_dir))
