@@ -27,12 +27,12 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_folder_stream(spark: SparkSession, folder: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landing folder of topic-table Parquet files, oldest file first.
+    """Stream a landing folder (or glob) of topic-table Parquet files, oldest file first.
 
     The file source remembers which files it has read in its checkpoint, so a
     restart never reads a file twice.
     """
-    reader = spark.readStream.schema(TOPIC_TABLE).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(TOPIC_TABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
