@@ -8,7 +8,7 @@ or a numeric string, and an absent or null number reads as 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.numbers import parse_number
@@ -43,12 +43,26 @@ def string_field(variant: Column, name: str) -> Column:
     return F.when(field_type(variant, name) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
 
 
-def number_field(variant: Column, name: str) -> Column:
+def number_field(variant: Column, name: str, kind: Column | None = None) -> Column:
     """The field as a double: JSON number, numeric string, or 0.0 when absent/null.
 
     Null means the field holds something else (boolean, object, bad text).
+    ``kind`` may pass the already computed :func:`field_type`.
     """
-    kind = field_type(variant, name)
+    kind = field_type(variant, name) if kind is None else kind
     return (F.when(kind.isNull() | (kind == "VOID"), F.lit(0.0))
             .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(variant, f"$.{name}", "double"))
             .when(kind == "STRING", parse_number(F.try_variant_get(variant, f"$.{name}", "string"))))
+
+
+def with_object_fields(df: DataFrame, text: Column, names: tuple[str, ...], allowed: tuple[str, ...]) -> DataFrame:
+    """Stage the parse of a JSON payload: text, VARIANT, shape checks and field types.
+
+    Adds ``_text, _v, _object, _unknown`` and ``_k_<name>`` (JSON type of each
+    field), each computed once per row in its own projection.
+    """
+    staged = df.withColumn("_text", text).withColumn("_v", parse_object(F.col("_text")))
+    t, v = F.col("_text"), F.col("_v")
+    return staged.select("*", is_single_object(t, v).alias("_object"),
+                         unknown_fields(t, allowed).alias("_unknown"),
+                         *[field_type(v, n).alias(f"_k_{n}") for n in names])

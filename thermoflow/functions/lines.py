@@ -5,17 +5,24 @@ is malformed when it is null, has fewer than three fields, or when field 2
 or 3 is not a number.  Field 1 is the station, verbatim (it may be empty or
 padded); fields after the third are ignored.  There is no quoting, header
 handling or range check, so a decimal comma shifts the fields.
+
+Parsing is staged as successive projections (tokens, trimmed fields,
+numbers, reason) so that each step runs once per row: inside one ``CASE``
+expression Spark would re-evaluate the split and the regular expressions in
+every branch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.numbers import parse_number
+from thermoflow.functions.numbers import NUMBER_PATTERN, java_trim
 
 # Reasons a line is malformed, in the order they are checked.
 LINE_REASONS = ("null_value", "too_few_fields", "bad_temperature", "bad_humidity")
+# Names of the columns added by :func:`with_line_fields`.
+FIELDS = ("station", "temperature", "humidity", "reason")
 
 
 def line_tokens(line: Column) -> Column:
@@ -28,24 +35,36 @@ def line_tokens(line: Column) -> Column:
     return F.split(F.rtrim(line, F.lit(",")), ",", 4)
 
 
-def line_fields(line: Column) -> Column:
-    """Parse a line into ``struct(station, temperature, humidity, reason)``.
+def trimmed_number(t: Column) -> Column:
+    """Double value of an already trimmed number field; null when not a number."""
+    return (F.when(~t.rlike(NUMBER_PATTERN), F.lit(None).cast("double"))
+            .when(t.endswith("NaN"), F.lit(float("nan")))
+            .when(t.startswith("-") & t.endswith("Infinity"), F.lit(float("-inf")))
+            .when(t.endswith("Infinity"), F.lit(float("inf")))
+            .otherwise(t.try_cast("double")))
+
+
+def with_line_fields(df: DataFrame, line: Column | str, prefix: str = "") -> DataFrame:
+    """Add ``station, temperature, humidity, reason`` (with ``prefix``) parsed from ``line``.
 
-    ``reason`` is null for a well-formed line; otherwise the reading fields
-    are null and ``reason`` names the first failing check.
+    ``reason`` is null for a well-formed line and names the first failing
+    check otherwise; the reading columns are then null.
     """
-    tokens = line_tokens(line)
-    n = F.size(tokens)
-    temperature = parse_number(F.get(tokens, 1))
-    humidity = parse_number(F.get(tokens, 2))
-    reason = (F.when(line.isNull(), F.lit("null_value"))
-              .when(n < 3, F.lit("too_few_fields"))
-              .when(temperature.isNull(), F.lit("bad_temperature"))
-              .when(humidity.isNull(), F.lit("bad_humidity")))
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, F.get(tokens, 0)).alias("station"),
-        F.when(ok, temperature).alias("temperature"),
-        F.when(ok, humidity).alias("humidity"),
-        reason.alias("reason"),
+    line_col = F.col(line) if isinstance(line, str) else line
+    tok = df.withColumn("_tok", line_tokens(line_col)).withColumn("_null", line_col.isNull())
+    texts = tok.select("*", F.size("_tok").alias("_n"), java_trim(F.get("_tok", 1)).alias("_ttxt"),
+                       java_trim(F.get("_tok", 2)).alias("_htxt"))
+    nums = texts.select("*", trimmed_number(F.col("_ttxt")).alias("_t"), trimmed_number(F.col("_htxt")).alias("_h"))
+    reason = (F.when(F.col("_null"), F.lit("null_value"))
+              .when(F.col("_n") < 3, F.lit("too_few_fields"))
+              .when(F.col("_t").isNull(), F.lit("bad_temperature"))
+              .when(F.col("_h").isNull(), F.lit("bad_humidity")))
+    with_reason = nums.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
+    return with_reason.select(
+        *[F.col(c) for c in df.columns],
+        F.when(ok, F.get("_tok", 0)).alias(f"{prefix}station"),
+        F.when(ok, F.col("_t")).alias(f"{prefix}temperature"),
+        F.when(ok, F.col("_h")).alias(f"{prefix}humidity"),
+        F.col("_reason").alias(f"{prefix}reason"),
     )

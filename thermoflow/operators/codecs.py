@@ -61,20 +61,21 @@ def classify_reading_json(df: DataFrame, value: str = "msg_value") -> DataFrame:
     (0.0).  ``reason`` names the first failing check, in the order of
     ``JSON_REASONS``.
     """
-    text = decode_utf8(F.col(value))
-    staged = df.withColumn("_text", text).withColumn("_v", J.parse_object(F.col("_text")))
-    t, v = F.col("_text"), F.col("_v")
-    station = J.string_field(v, "station")
-    temperature = J.number_field(v, "temperature")
-    humidity = J.number_field(v, "humidity")
+    staged = J.with_object_fields(df, decode_utf8(F.col(value)), READING_FIELDS, READING_FIELDS)
+    v = F.col("_v")
+    values = staged.select(
+        "*",
+        F.when(F.col("_k_station") == "STRING", F.try_variant_get(v, "$.station", "string")).alias("_station"),
+        J.number_field(v, "temperature", F.col("_k_temperature")).alias("_temperature"),
+        J.number_field(v, "humidity", F.col("_k_humidity")).alias("_humidity"))
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
-              .when(~J.is_single_object(t, v), F.lit("not_object"))
-              .when(J.unknown_fields(t, READING_FIELDS), F.lit("unknown_field"))
-              .when(station.isNull(), F.lit("no_station"))
-              .when(temperature.isNull() | humidity.isNull(), F.lit("bad_number")))
-    return (staged.withColumn("_r", F.struct(station.alias("station"), temperature.alias("temperature"),
-                                             humidity.alias("humidity"), reason.alias("reason")))
-            .select(*df.columns, "_r.*"))
+              .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_object"))
+              .when(F.col("_unknown"), F.lit("unknown_field"))
+              .when(F.col("_station").isNull(), F.lit("no_station"))
+              .when(F.col("_temperature").isNull() | F.col("_humidity").isNull(), F.lit("bad_number")))
+    return values.withColumn("reason", reason).select(
+        *df.columns, F.col("_station").alias("station"), F.col("_temperature").alias("temperature"),
+        F.col("_humidity").alias("humidity"), "reason")
 
 
 def import_readings_json(df: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
@@ -97,25 +98,22 @@ def classify_totals_json(df: DataFrame, key: str = "msg_key", value: str = "msg_
     and humidities; absent or null fields are 0; numbers may be JSON numbers
     or numeric strings (``"NaN"``); count is a whole number of at least 1.
     """
-    staged = (df.withColumn("_text", decode_utf8(F.col(value)))
-              .withColumn("_v", J.parse_object(F.col("_text"))))
-    t, v = F.col("_text"), F.col("_v")
-    count_d = J.number_field(v, "count")
-    temps = J.number_field(v, "temperatures")
-    hums = J.number_field(v, "humidities")
+    staged = J.with_object_fields(df, decode_utf8(F.col(value)), TOTALS_FIELDS, TOTALS_FIELDS)
+    v = F.col("_v")
+    values = staged.select("*", *[J.number_field(v, n, F.col(f"_k_{n}")).alias(f"_{n}") for n in TOTALS_FIELDS])
+    count_d = F.col("_count")
     whole = count_d.isNotNull() & ~F.isnan(count_d) & (F.abs(count_d) < F.lit(9.2e18)) & (count_d == F.floor(count_d))
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(F.col(value).isNull(), F.lit("null_value"))
-              .when(~J.is_single_object(t, v), F.lit("not_object"))
-              .when(J.unknown_fields(t, TOTALS_FIELDS), F.lit("unknown_field"))
-              .when(temps.isNull() | hums.isNull() | ~whole, F.lit("bad_number"))
+              .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_object"))
+              .when(F.col("_unknown"), F.lit("unknown_field"))
+              .when(F.col("_temperatures").isNull() | F.col("_humidities").isNull() | ~whole, F.lit("bad_number"))
               .when(count_d < 1, F.lit("count_below_one")))
-    ok = reason.isNull()
-    return (staged.withColumn("_r", F.struct(
-                decode_utf8(F.col(key)).alias("station"),
-                F.when(ok, count_d.cast("long")).alias("count"),
-                temps.alias("temperatures"), hums.alias("humidities"), reason.alias("reason")))
-            .select(*df.columns, "_r.*"))
+    ok = F.col("reason").isNull()
+    return values.withColumn("reason", reason).select(
+        *df.columns, decode_utf8(F.col(key)).alias("station"),
+        F.when(ok, count_d.cast("long")).alias("count"),
+        F.col("_temperatures").alias("temperatures"), F.col("_humidities").alias("humidities"), "reason")
 
 
 def import_totals_json(df: DataFrame, key: str = "msg_key", value: str = "msg_value",

@@ -9,15 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.lines import line_fields
+from thermoflow.functions.lines import with_line_fields
 
 DEFAULT_THRESHOLD = 30.0
-_PARSED = "_parsed"
-
-
-def _with_parsed(df: DataFrame, line: Column | str) -> DataFrame:
-    line_col = F.col(line) if isinstance(line, str) else line
-    return df.withColumn(_PARSED, line_fields(line_col))
+_P = "_p_"
 
 
 def classify_lines(df: DataFrame, line: Column | str = "value") -> DataFrame:
@@ -25,10 +20,7 @@ def classify_lines(df: DataFrame, line: Column | str = "value") -> DataFrame:
 
     Every input row is kept; ``reason`` is null for well-formed lines.
     """
-    return (_with_parsed(df, line)
-            .select("*", *[F.col(f"{_PARSED}.{c}").alias(c)
-                           for c in ("station", "temperature", "humidity", "reason")])
-            .drop(_PARSED))
+    return with_line_fields(df, line)
 
 
 def parse_readings(df: DataFrame, line: Column | str = "value", keep: list[str] | None = None,
@@ -36,38 +28,36 @@ def parse_readings(df: DataFrame, line: Column | str = "value", keep: list[str]
     """Parse lines into readings ``keep..., station, temperature, humidity``.
 
     ``on_error="drop"`` leaves malformed lines out (see :func:`quarantine`).
-    ``on_error="fail"`` raises on the first malformed line.  The check sits
-    in a generator (``inline``) below every later operator, so the optimizer
-    cannot push a temperature filter or a count past it: a cold malformed
-    line fails the job just like a hot one, and the line is split once.
+    ``on_error="fail"`` raises on the first malformed line.  Either way the
+    rows come out of a generator (``inline``): the optimizer cannot push a
+    later temperature filter, or a count, below it, so parsing runs once per
+    row and, in fail mode, a cold malformed line fails the job like a hot one.
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != line])
-    parsed = _with_parsed(df, line)
-    p = F.col(_PARSED)
-    if on_error == "drop":
-        return (parsed.where(p.reason.isNull())
-                .select(*keep, p.station.alias("station"), p.temperature.alias("temperature"),
-                        p.humidity.alias("humidity")))
-    if on_error != "fail":
+    if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    parsed = with_line_fields(df.select(*keep, (F.col(line) if isinstance(line, str) else line).alias("_line")),
+                              "_line", prefix=_P)
+    reason = F.col(f"{_P}reason")
+    row = F.struct(*[F.col(c).alias(c) for c in keep],
+                   F.col(f"{_P}station").alias("station"), F.col(f"{_P}temperature").alias("temperature"),
+                   F.col(f"{_P}humidity").alias("humidity"))
+    if on_error == "drop":
+        return parsed.select(F.inline(F.when(reason.isNull(), F.array(row))))
     where = [F.lit(" "), F.lit(line if isinstance(line, str) else "line")]
     for c in ("topic", "partition_id", "msg_offset", "file_path", "line_no"):
-        if c in df.columns:
+        if c in keep:
             where += [F.lit(f" {c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))]
-    message = F.concat(F.lit("malformed record ("), p.reason, F.lit("):"), *where)
-    row = F.struct(*[F.col(c).alias(c) for c in keep],
-                   p.station.alias("station"), p.temperature.alias("temperature"),
-                   p.humidity.alias("humidity"))
-    guarded = F.when(p.reason.isNotNull(), F.raise_error(message)).otherwise(F.array(row))
+    message = F.concat(F.lit("malformed record ("), reason, F.lit("):"), *where)
+    guarded = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.array(row))
     return parsed.select(F.inline(guarded))
 
 
 def quarantine(df: DataFrame, line: Column | str = "value", keep: list[str] | None = None) -> DataFrame:
     """The malformed lines, with ``reason`` = the first failing check."""
     keep = list(keep if keep is not None else df.columns)
-    parsed = _with_parsed(df, line)
-    return (parsed.where(F.col(f"{_PARSED}.reason").isNotNull())
-            .select(*keep, F.col(f"{_PARSED}.reason").alias("reason")))
+    parsed = with_line_fields(df, line, prefix=_P)
+    return parsed.where(F.col(f"{_P}reason").isNotNull()).select(*keep, F.col(f"{_P}reason").alias("reason"))
 
 
 def is_hot(temperature: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.lines import line_fields
+from thermoflow.functions.lines import with_line_fields
 from thermoflow.functions.text import reading_line
 from thermoflow.operators.codecs import totals_json
 from thermoflow.operators.readings import celsius_to_fahrenheit, is_hot
@@ -39,10 +39,9 @@ def stage_trace(records: DataFrame) -> DataFrame:
     generator row per stage a record reaches); the two per-station stages
     come from the totals aggregate.
     """
-    p = line_fields(F.col("value"))
-    parsed = records.select("key", "value", p.alias("_p"))
-    ok = F.col("_p.reason").isNull()
-    st, t, h = F.col("_p.station"), F.col("_p.temperature"), F.col("_p.humidity")
+    parsed = with_line_fields(records.select("key", "value"), "value", prefix="_p_")
+    ok = F.col("_p_reason").isNull()
+    st, t, h = F.col("_p_station"), F.col("_p_temperature"), F.col("_p_humidity")
     hot = ok & is_hot(t)
     entries = F.filter(F.array(
         _entry("READ", F.col("key"), F.col("value")),
@@ -63,15 +62,14 @@ def stage_trace(records: DataFrame) -> DataFrame:
 
 def stage_counts(records: DataFrame) -> DataFrame:
     """Row counts per stage over decoded records, in one aggregation pass."""
-    p = line_fields(F.col("value"))
-    parsed = records.select(p.alias("_p"))
-    ok = F.col("_p.reason").isNull()
-    hot = ok & is_hot(F.col("_p.temperature"))
+    parsed = with_line_fields(records.select("value"), "value", prefix="_p_")
+    ok = F.col("_p_reason").isNull()
+    hot = ok & is_hot(F.col("_p_temperature"))
     counts = parsed.agg(
         F.count(F.lit(1)).alias("READ"),
         F.count_if(ok).alias("CONVERT"),
         F.count_if(hot).alias("FILTER"),
-        F.count_distinct(F.when(hot, F.col("_p.station"))).alias("AGGREGATE"),
+        F.count_distinct(F.when(hot, F.col("_p_station"))).alias("AGGREGATE"),
     )
     return counts.select(F.inline(F.array(
         *[F.struct(F.lit(s).alias("stage"), F.col(c).alias("rows")) for s, c in (
