@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions import json_fields as J
+from thermoflow.functions.rows import select_where
 from thermoflow.functions.text import decode_utf8, reading_line
 
 READING_FIELDS = ("station", "temperature", "humidity")
@@ -81,14 +82,14 @@ def classify_reading_json(df: DataFrame, value: str = "msg_value") -> DataFrame:
 def import_readings_json(df: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
     """Typed readings (Celsius) from valid JSON payloads; malformed ones are left out."""
     keep = keep if keep is not None else [c for c in df.columns if c != value]
-    return (classify_reading_json(df, value).where(F.col("reason").isNull())
-            .select(*keep, "station", "temperature", "humidity"))
+    return select_where(classify_reading_json(df, value), F.col("reason").isNull(),
+                        [*keep, "station", "temperature", "humidity"])
 
 
 def json_quarantine(df: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
     """Malformed JSON payloads with the first failing check as ``reason``."""
     keep = keep if keep is not None else list(df.columns)
-    return classify_reading_json(df, value).where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return select_where(classify_reading_json(df, value), F.col("reason").isNotNull(), [*keep, "reason"])
 
 
 def classify_totals_json(df: DataFrame, key: str = "msg_key", value: str = "msg_value") -> DataFrame:
@@ -120,5 +121,5 @@ def import_totals_json(df: DataFrame, key: str = "msg_key", value: str = "msg_va
                        keep: list[str] | None = None) -> DataFrame:
     """Typed totals from valid stored-state records; malformed ones are left out."""
     keep = keep if keep is not None else [c for c in df.columns if c not in (key, value)]
-    return (classify_totals_json(df, key, value).where(F.col("reason").isNull())
-            .select(*keep, "station", "count", "temperatures", "humidities"))
+    return select_where(classify_totals_json(df, key, value), F.col("reason").isNull(),
+                        [*keep, "station", "count", "temperatures", "humidities"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.lines import with_line_fields
+from thermoflow.functions.rows import select_where
 
 DEFAULT_THRESHOLD = 30.0
 _P = "_p_"
@@ -57,7 +58,8 @@ def quarantine(df: DataFrame, line: Column | str = "value", keep: list[str] | No
     """The malformed lines, with ``reason`` = the first failing check."""
     keep = list(keep if keep is not None else df.columns)
     parsed = with_line_fields(df, line, prefix=_P)
-    return parsed.where(F.col(f"{_P}reason").isNotNull()).select(*keep, F.col(f"{_P}reason").alias("reason"))
+    reason = F.col(f"{_P}reason")
+    return select_where(parsed, reason.isNotNull(), [*keep, reason.alias("reason")])
 
 
 def is_hot(temperature: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

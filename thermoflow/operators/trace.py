@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.lines import with_line_fields
+from thermoflow.functions.rows import select_where
 from thermoflow.functions.text import reading_line
 from thermoflow.operators.codecs import totals_json
 from thermoflow.operators.readings import celsius_to_fahrenheit, is_hot
@@ -50,8 +51,8 @@ def stage_trace(records: DataFrame) -> DataFrame:
         _entry("MAP_TO_FAHRENHEIT", F.col("key"), reading_line(st, celsius_to_fahrenheit(t), h), hot),
     ), lambda e: e.isNotNull())
     per_record = parsed.select(F.inline(entries))
-    hot_f = (parsed.where(hot)
-             .select(st.alias("station"), celsius_to_fahrenheit(t).alias("temperature"), h.alias("humidity")))
+    hot_f = select_where(parsed, hot, [st.alias("station"), celsius_to_fahrenheit(t).alias("temperature"),
+                                       h.alias("humidity")])
     totals = station_totals(hot_f)
     aggregate = totals.select(F.lit("AGGREGATE").alias("stage"), F.col("station").alias("key"),
                               totals_json(F.col("count"), F.col("temperatures"), F.col("humidities")).alias("value"))
