@@ -133,3 +133,17 @@ def reading_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_humidity_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.humidity_regression(parsed_readings(spark, tables_dir, keep=[]))
+
+
+def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped by k-means on mean temperature and humidity of all readings."""
+    from thermoflow.operators.models import climate_clusters
+
+    return climate_clusters(parsed_readings(spark, tables_dir, keep=[]))
+
+
+def temperature_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-hour temperature forecast per station, scored on the latest fifth of the hours."""
+    from thermoflow.operators.models import forecast_next_hour
+
+    return forecast_next_hour(parsed_readings(spark, tables_dir, keep=["msg_ts"]))
