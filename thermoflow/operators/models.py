@@ -56,8 +56,7 @@ def forecast_next_hour(readings: DataFrame, test_share: float = 0.2) -> DataFram
                            F.lag("mean_celsius", 1).over(w).alias("lag1"),
                            F.lag("mean_celsius", 2).over(w).alias("lag2"),
                            F.lag("mean_celsius", 3).over(w).alias("lag3"),
-                           gap.alias("_gap"),
-                           F.hour("hour").alias("hour_of_day"))
+                           gap.alias("_gap"))
              .where(F.col("lag3").isNotNull() & (F.col("_gap") == F.lit(3_600_000_000))))
     bounds = hourly.select(F.min(F.unix_micros("hour")).alias("lo"), F.max(F.unix_micros("hour")).alias("hi"))
     cut = bounds.select((F.col("hi") - (F.col("hi") - F.col("lo")) * F.lit(test_share)).alias("cut")).scalar()

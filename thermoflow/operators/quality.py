@@ -132,3 +132,37 @@ def archive_audit(classified: DataFrame) -> DataFrame:
         F.count_if(ok).alias("readings"),
         F.count_if(ok & is_hot(F.col("temperature"))).alias("hot_readings"),
     )
+
+
+# DuckDB statements over the line topic table (view ``weather_data``) that
+# state what the topic audits return; the tests compare the Spark jobs with them.
+OFFSET_GAPS_SQL = """
+SELECT partition_id, after_offset, before_offset, before_offset - after_offset - 1 AS missing
+FROM (
+  SELECT partition_id,
+         lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS after_offset,
+         msg_offset AS before_offset
+  FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM weather_data)
+)
+WHERE before_offset - after_offset > 1
+"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT partition_id, min(msg_offset) AS first_offset, msg_key, msg_value, msg_ts,
+       count(*) AS copies, max(msg_offset) AS last_offset
+FROM weather_data
+GROUP BY partition_id, msg_key, msg_value, msg_ts
+HAVING count(*) >= 2
+"""
+
+LATE_RECORDS_SQL = """
+SELECT partition_id, msg_offset, msg_ts, lateness_ms
+FROM (
+  SELECT partition_id, msg_offset, msg_ts,
+         epoch_ms(max(msg_ts) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           - epoch_ms(msg_ts) AS lateness_ms
+  FROM weather_data
+)
+WHERE lateness_ms > 3600000
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.schemas import ARCHIVE_LINES, TOPIC_TABLE
+from thermoflow.session import apply_required_conf
 
 # Topic tables of the deployment.
 READINGS_TOPIC = "weather_data"
@@ -23,12 +24,14 @@ def readings_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON reading topic."""
+    """The JSON reading topic (payloads parse with last-wins duplicate keys)."""
+    apply_required_conf(spark)
     return spark.read.schema(TOPIC_TABLE).parquet(table_path(tables_dir, JSON_TOPIC))
 
 
 def changelog_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of per-station totals written by an earlier deployment."""
+    apply_required_conf(spark)
     return spark.read.schema(TOPIC_TABLE).parquet(table_path(tables_dir, CHANGELOG_TOPIC))
 
 
