@@ -115,3 +115,13 @@ def test_archive_lines_match_model(spark, sf001):
     audit = {r.file_path: r for r in S.archive_file_audit(spark, sf001).collect()}
     assert sum(a.lines for a in audit.values()) == len(rows)
     assert sum(a.readings for a in audit.values()) == len(got)
+
+
+def test_archive_lines_parsed_or_quarantined_once(spark, sf001):
+    total = spark.read.parquet(f"{sf001}/weather_files.parquet").count()
+    good = S.parse_archive_lines(spark, sf001).select("file_path", "line_no")
+    bad = S.archive_quarantine(spark, sf001).select("file_path", "line_no")
+    assert good.count() + bad.count() == total
+    assert good.union(bad).distinct().count() == total
+    reasons = {r.reason for r in S.archive_quarantine(spark, sf001).select("reason").distinct().collect()}
+    assert reasons <= {"too_few_fields", "bad_temperature", "bad_humidity"}
