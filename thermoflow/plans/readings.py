@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.sources import tables
+from thermoflow.sources.store import write_outputs
 from thermoflow.sources.topics import decode_records
 
 COORDS = ["partition_id", "msg_offset"]
@@ -50,13 +51,18 @@ def parse_weather_lines_strict(spark: SparkSession, tables_dir: str) -> DataFram
     return parsed_readings(spark, tables_dir, on_error="fail")
 
 
-def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed records with raw bytes and the first failing check."""
+def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed records of the line topic with raw bytes and the first failing check."""
     topic = tables.readings_topic(spark, tables_dir)
     with_line = topic.withColumn("value", F.make_valid_utf8(F.col("msg_value").cast("string")))
     return R.quarantine(with_line, "value", keep=["topic", "partition_id", "msg_offset", "msg_value"])
 
 
+def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine table of the line topic and return it."""
+    return write_outputs(spark, "quarantine", {"quarantine": quarantined_records(spark, tables_dir)}, "quarantine")
+
+
 def filter_hot_readings(spark: SparkSession, tables_dir: str, threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
     """Readings strictly above the Celsius threshold, unconverted."""
     return R.filter_hot(parsed_readings(spark, tables_dir), threshold)
@@ -98,14 +104,27 @@ def hot_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.summaries_from_totals(TT.station_totals(hot))
 
 
+def lenient_summaries(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame:
+    """Summary sentences over the well-formed records (malformed ones left out)."""
+    return TT.summaries_from_totals(TT.station_totals(hot_readings(spark, tables_dir, keep=[]), exact=exact))
+
+
 def hot_station_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The station report with malformed records set aside instead of fatal."""
-    return TT.summaries_from_totals(TT.station_totals(hot_readings(spark, tables_dir, keep=[])))
+    """The station report with malformed records quarantined instead of fatal.
+
+    Writes the summaries keyed by station and the quarantine (with reasons)
+    to a fresh folder and returns the stored summaries.
+    """
+    return write_outputs(spark, "report-lenient", {
+        "summaries": lenient_summaries(spark, tables_dir),
+        "quarantine": quarantined_records(spark, tables_dir)}, "summaries")
 
 
 def hot_station_report_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lenient report over exact, order-independent totals."""
-    return TT.summaries_from_totals(station_totals_exact(spark, tables_dir))
+    """The lenient report over exact, order-independent totals, with its quarantine written."""
+    return write_outputs(spark, "report-exact", {
+        "summaries": lenient_summaries(spark, tables_dir, exact=True),
+        "quarantine": quarantined_records(spark, tables_dir)}, "summaries")
 
 
 def station_means_all_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

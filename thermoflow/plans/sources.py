@@ -14,7 +14,8 @@ from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.plans.readings import hot_readings
 from thermoflow.sources import tables
-from thermoflow.sources.archive import archive_records
+from thermoflow.session import new_work_dir
+from thermoflow.sources.store import write_outputs
 
 COORDS = ["partition_id", "msg_offset"]
 
@@ -26,18 +27,24 @@ def import_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.import_readings_json(tables.json_topic(spark, tables_dir), keep=COORDS)
 
 
-def json_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed JSON payloads with raw bytes and the first failing check."""
+def json_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.json_quarantine(tables.json_topic(spark, tables_dir), keep=COORDS + ["msg_value"])
 
 
+def json_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine of malformed JSON payloads (raw bytes, first failing check) and return it."""
+    return write_outputs(spark, "json-quarantine", {"quarantine": json_quarantined(spark, tables_dir)}, "quarantine")
+
+
 def json_hot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hot_fahrenheit(C.import_readings_json(tables.json_topic(spark, tables_dir), keep=[]))
 
 
 def json_feed_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The station report over the JSON topic."""
-    return TT.summaries_from_totals(TT.station_totals(json_hot_readings(spark, tables_dir)))
+    """The station report over the JSON topic; malformed payloads are written to a quarantine."""
+    return write_outputs(spark, "json-report", {
+        "summaries": TT.summaries_from_totals(TT.station_totals(json_hot_readings(spark, tables_dir))),
+        "quarantine": json_quarantined(spark, tables_dir)}, "summaries")
 
 
 # --- state changelog ------------------------------------------------------------
@@ -63,10 +70,17 @@ def changelog_consistency_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def station_totals_resume_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest stored state plus the hot totals of the line topic, per station."""
+    """Latest stored state plus the hot totals of the line topic, per station.
+
+    The merged totals are stored as a state table and as keyed totals JSON
+    (the changelog's own record form); the stored state table is returned.
+    """
     base = latest_station_state(spark, tables_dir)
     new = TT.station_totals(hot_readings(spark, tables_dir, keep=[]))
-    return TT.add_totals(base, new)
+    root = new_work_dir(spark, "resumed-state")
+    state = write_outputs(spark, "resumed-state", {"state": TT.add_totals(base, new)}, "state", root=root)
+    C.export_totals_json(state).write.mode("errorifexists").parquet(f"{root}/state_json")
+    return state
 
 
 # --- collector archive -------------------------------------------------------------
@@ -103,9 +117,17 @@ def archive_hot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_backfill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary per station over the hot readings of the archive and the line topic."""
+    """One summary per station over the hot readings of the archive and the line topic.
+
+    Malformed archive lines and topic records are written to two quarantine tables.
+    """
+    from thermoflow.plans.readings import quarantined_records
+
     hot = archive_hot_readings(spark, tables_dir).unionByName(hot_readings(spark, tables_dir, keep=[]))
-    return TT.summaries_from_totals(TT.station_totals(hot))
+    return write_outputs(spark, "backfill-report", {
+        "summaries": TT.summaries_from_totals(TT.station_totals(hot)),
+        "archive_quarantine": archive_quarantine(spark, tables_dir),
+        "topic_quarantine": quarantined_records(spark, tables_dir)}, "summaries")
 
 
 def all_sources_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
