@@ -128,32 +128,36 @@ def fullest(left: np.ndarray, capacity: int) -> dict[int, int]:
     return config
 
 
-def plan_sequences(counts: np.ndarray, rounds: int = PRICE_ROUNDS) -> Plan:
-    """Place ``counts[length]`` pieces of every length into sequences of ``len(counts) - 1`` tokens."""
+def rounded(counts: np.ndarray, uses: dict[tuple[tuple[int, int], ...], float]) -> Plan:
+    """A whole plan from fractional uses: whole uses first, fullest configurations leading, then :func:`fullest`."""
     capacity, plan = len(counts) - 1, Plan()
     left, used = counts.astype(np.int64).copy(), np.zeros(len(counts), np.int64)
-    if left[capacity]:
-        plan.add({capacity: 1}, int(left[capacity]), used)
-        left[capacity] = 0
-    if not left.any():
-        return plan
-    uses = priced_configurations(left, rounds)
-    by_fill = sorted(uses, key=lambda c: (-sum(n * k for n, k in c), -uses[c]))
-    for config in by_fill:
-        times = min(int(uses[config]), *(int(left[n]) // k for n, k in config))
+
+    def use(config: dict[int, int], most: float) -> None:
+        times = min(int(most), *(int(left[n]) // k for n, k in config.items()))
         if times:
-            plan.add(dict(config), times, used)
-            for n, k in config:
+            plan.add(config, times, used)
+            for n, k in config.items():
                 left[n] -= k * times
+
+    for config in sorted(uses, key=lambda c: (-sum(n * k for n, k in c), -uses[c])):
+        use(dict(config), uses[config])
     while left.any():
-        config = fullest(left, capacity)
-        times = min(int(left[n]) // k for n, k in config.items())
-        plan.add(config, times, used)
-        for n, k in config.items():
-            left[n] -= k * times
+        use(fullest(left, capacity), np.iinfo(np.int64).max)
     return plan
 
 
+def plan_sequences(counts: np.ndarray, rounds: int = PRICE_ROUNDS) -> Plan:
+    """Place ``counts[length]`` pieces of every length into sequences of ``len(counts) - 1`` tokens.
+
+    Where few pieces share a length, rounding can cost more than the program
+    gains; the plan that fills sequences one by one is taken if it needs fewer.
+    """
+    if not counts.any():
+        return Plan()
+    return min(rounded(counts, priced_configurations(counts, rounds)), rounded(counts, {}), key=lambda p: p.sequences)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Each document's tokens, ended by ``end_id`` and cut only where longer than ``capacity``.

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import decontaminate, packing, repeats, simhash, toxicity
+from thermoflow.llm import caps, decontaminate, packing, repeats, sections, simhash, toxicity, urls, warc
 from thermoflow.llm.common import read_table
+from thermoflow.session import new_work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,3 +49,38 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontaminate.contamination(
         read_table(spark, tables_dir, "documents").select("doc_id", "text"),
         read_table(spark, tables_dir, "benchmark")).drop("text")
+
+
+def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from encoding each document as a whole."""
+    counts = sections.section_token_counts(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return counts.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of equal label linked at a cosine of 0.98 or more; the smallest id of each component is kept."""
+    found = caps.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared working folder and read back."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+# Which hosts and paths a crawl keeps.
+CRAWL_RULES = [
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the crawl rules allow each page's URL, and which rule decides."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")

@@ -63,7 +63,7 @@ class ToxicityModel:
     contexts: np.ndarray
     context_ratios: np.ndarray
     slope: float = 0.0
-    shift: float = -np.inf
+    shift: float = 0.0
 
     @classmethod
     def from_counts(cls, items: np.ndarray, counts: np.ndarray, order: int, stretch: int) -> ToxicityModel:
@@ -119,6 +119,8 @@ class ToxicityModel:
         self.slope, self.shift = map(float, beta)
 
     def score(self, text: bytes) -> float:
+        if not len(self.items):
+            return 0.0
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.shift, -700, 700))))
 
 
