@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from thermoflow.llm.common import id_and_text, stored, utf8_values, widened, wit
 from thermoflow.llm.suffixes import eight_bytes, suffix_buckets
 
 ANCHOR = 16
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
+# Passages whose suffixes are sorted together.
+TEXT_AT_ONCE = 1 << 21
 # Anchors with more differing stretches than this have each string placed by its own hash.
 CROWDED = 10_000
 SPAN = "id long, start long, end long"
@@ -136,44 +139,56 @@ def unsix(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def removable(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Spans to remove from one block of passages, by the suffix array of their text."""
+    texts = utf8_values(passages.column("text").combine_chunks())
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    joined, begins = b"".join(texts), np.cumsum(sizes) - sizes
+    strings = sizes - length + 1
+    owner = np.repeat(np.arange(len(texts)), strings)
+    starts = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings) + begins[owner]
+    of_start = np.zeros(len(joined), np.int64)
+    of_start[starts] = owner
+    ids = passages.column("id").to_numpy()
+    ahead, removed = eight_bytes(joined + bytes(length)), np.zeros(len(joined) + 1, bool)
+    for found in suffix_buckets(joined, starts, length):
+        new = np.ones(len(found), bool)
+        new[1:] = False
+        for offset in [*range(0, length - 8, 8), length - 8]:
+            new[1:] |= np.diff(ahead[found + offset].astype(np.uint64)) != 0
+        holder = ids[of_start[found]]
+        smallest = np.minimum.reduceat(holder, np.flatnonzero(new))[np.cumsum(new) - 1]
+        removed[found[holder > smallest]] = True
+    at = np.flatnonzero(removed)
+    if len(at):
+        breaks = np.concatenate([[True], (np.diff(at) > 1) | (np.diff(of_start[at]) != 0)])
+        first, last = at[breaks], at[np.concatenate([breaks[1:], [True]])]
+        who = of_start[first]
+        place = passages.column("start").to_numpy()[who] - begins[who]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[who]), pa.array(first + place), pa.array(last + place + length)], ["id", "start", "end"])
+
+
 def repeated_strings(passages: DataFrame, length: int) -> DataFrame:
     """Spans of ``passages`` whose ``length``-byte strings also start in one with a smaller id.
 
     ``passages``: ``id``, ``start`` (place in the document), ``key`` and
-    ``text``; equal strings always meet under one key.  Each task builds the
-    suffix array of its passages.
+    ``text``; equal strings always meet under one key.  Each task goes
+    through its passages in blocks of whole keys.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        texts = utf8_values(table.column("text").combine_chunks())
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        joined, begins = b"".join(texts), np.cumsum(sizes) - sizes
-        strings = sizes - length + 1
-        owner = np.repeat(np.arange(len(texts)), strings)
-        starts = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings) + begins[owner]
-        of_start = np.zeros(len(joined), np.int64)
-        of_start[starts] = owner
-        ids = table.column("id").to_numpy()
-        ahead, removed = eight_bytes(joined + bytes(length)), np.zeros(len(joined) + 1, bool)
-        for found in suffix_buckets(joined, starts, length):
-            new = np.ones(len(found), bool)
-            new[1:] = False
-            for offset in [*range(0, length - 8, 8), length - 8]:
-                new[1:] |= np.diff(ahead[found + offset].astype(np.uint64)) != 0
-            holder = ids[of_start[found]]
-            smallest = np.minimum.reduceat(holder, np.flatnonzero(new))[np.cumsum(new) - 1]
-            removed[found[holder > smallest]] = True
-        at = np.flatnonzero(removed)
-        if len(at):
-            breaks = np.concatenate([[True], (np.diff(at) > 1) | (np.diff(of_start[at]) != 0)])
-            first, last = at[breaks], at[np.concatenate([breaks[1:], [True]])]
-            who = of_start[first]
-            place = table.column("start").to_numpy()[who] - begins[who]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[who]), pa.array(first + place), pa.array(last + place + length)], ["id", "start", "end"])
+        key = table.column("key").to_numpy()
+        order = np.argsort(key, kind="stable")
+        sizes = np.cumsum(pa.compute.binary_length(table.column("text")).to_numpy()[order])
+        first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+        block = (sizes[first] - 1) // TEXT_AT_ONCE
+        cuts = first[np.concatenate([[True], np.diff(block) != 0])].tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(order)]):
+            yield from removable(table.take(pa.array(order[start:end])), length)
 
     return passages.repartition("key").mapInArrow(work, SPAN)
 
