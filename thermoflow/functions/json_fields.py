@@ -17,15 +17,17 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of the payload, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a payload that is exactly one JSON object, else null.
 
-
-def is_single_object(text: Column, variant: Column) -> Column:
-    """True when the payload is exactly one JSON object (no trailing text)."""
-    stripped = F.btrim(text)
-    return (variant.isNotNull() & F.schema_of_variant(variant).startswith("OBJECT")
-            & stripped.startswith("{") & stripped.endswith("}"))
+    The text is parsed as the first element of an array whose second element is
+    its hash: any further value or bracket in the text would move or break that.
+    White space around the object is allowed.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when((F.try_variant_get(pair, "$[1]", "long") == mark)
+                  & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field_type(variant: Column, name: str) -> Column:
@@ -38,11 +40,6 @@ def unknown_fields(text: Column, allowed: tuple[str, ...]) -> Column:
     return F.exists(F.json_object_keys(text), lambda k: ~k.isin(*allowed))
 
 
-def string_field(variant: Column, name: str) -> Column:
-    """The field's text when it is a JSON string, else null."""
-    return F.when(field_type(variant, name) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
-
-
 def number_field(variant: Column, name: str, kind: Column | None = None) -> Column:
     """The field as a double: JSON number, numeric string, or 0.0 when absent/null.
 
@@ -63,6 +60,6 @@ def with_object_fields(df: DataFrame, text: Column, names: tuple[str, ...], allo
     """
     staged = df.withColumn("_text", text).withColumn("_v", parse_object(F.col("_text")))
     t, v = F.col("_text"), F.col("_v")
-    return staged.select("*", is_single_object(t, v).alias("_object"),
+    return staged.select("*", v.isNotNull().alias("_object"),
                          unknown_fields(t, allowed).alias("_unknown"),
                          *[field_type(v, n).alias(f"_k_{n}") for n in names])

@@ -38,11 +38,16 @@ def consistency(valid: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """
     prev = with_previous(valid, ["station", "partition_id"], ["msg_offset"], offset_bucket("msg_offset", block),
                          ["msg_value", "count"])
-    latest = F.max_by(F.col("humidities"), F.struct(F.col("msg_ts"), F.col("partition_id"), F.col("msg_offset")))
-    return prev.groupBy("station").agg(
+    by_partition = prev.groupBy("station", "partition_id").agg(
         F.count(F.lit(1)).alias("updates"),
         F.count_if(F.col("msg_value") == F.col("prev_msg_value")).alias("repeats"),
         F.count_if(F.col("count") < F.col("prev_count")).alias("regressions"),
-        F.isnan(latest).alias("nan_humidity"),
+        F.max_by(F.struct("msg_ts", "partition_id", "humidities"), F.col("msg_offset")).alias("latest"),
         F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"),
     )
+    latest = F.max_by(F.col("latest.humidities"), F.struct("latest.msg_ts", "latest.partition_id"))
+    return by_partition.groupBy("station").agg(
+        F.sum("updates").alias("updates"), F.sum("repeats").alias("repeats"), F.sum("regressions").alias("regressions"),
+        F.isnan(latest).alias("nan_humidity"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )

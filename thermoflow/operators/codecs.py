@@ -111,9 +111,11 @@ def classify_totals_json(df: DataFrame, key: str = "msg_key", value: str = "msg_
               .when(F.col("_temperatures").isNull() | F.col("_humidities").isNull() | ~whole, F.lit("bad_number"))
               .when(count_d < 1, F.lit("count_below_one")))
     ok = F.col("reason").isNull()
+    # Whole JSON numbers keep all their digits; a double would lose those above 2^53.
+    exact = F.when(F.col("_k_count").isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$.count", "long"))
     return values.withColumn("reason", reason).select(
         *df.columns, decode_utf8(F.col(key)).alias("station"),
-        F.when(ok, count_d.cast("long")).alias("count"),
+        F.when(ok, F.coalesce(exact, count_d.cast("long"))).alias("count"),
         F.col("_temperatures").alias("temperatures"), F.col("_humidities").alias("humidities"), "reason")
 
 

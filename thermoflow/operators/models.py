@@ -18,11 +18,12 @@ from thermoflow.operators.quality import hour_start
 from thermoflow.operators.statistics import finite
 
 
-def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50) -> DataFrame:
+def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> DataFrame:
     """k-means clusters of stations by mean Celsius temperature and mean humidity.
 
     Features are standardised; k-means iterates until assignments are
-    stable (centre movement below tolerance) or ``max_iter`` is reached.
+    stable (centre movement below tolerance).  If ``max_iter`` rounds are not
+    enough for that, the job fails instead of returning an unsettled assignment.
     """
     fin = readings.where(finite(F.col("temperature")) & finite(F.col("humidity")))
     per = fin.groupBy("station").agg(F.count(F.lit(1)).alias("readings"),
@@ -30,6 +31,8 @@ def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 42, max_iter:
     vec = VectorAssembler(inputCols=["mean_celsius", "mean_humidity"], outputCol="_raw").transform(per)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not settled after {max_iter} rounds")
     return (model.transform(scaled)
             .select("station", F.col("cluster").cast("int").alias("cluster"), "readings", "mean_celsius", "mean_humidity"))
 
@@ -51,13 +54,13 @@ def forecast_next_hour(readings: DataFrame, test_share: float = 0.2) -> DataFram
     """
     hourly = hourly_series(readings)
     w = Window.partitionBy("station").orderBy("hour")
-    gap = F.unix_micros(F.col("hour")) - F.unix_micros(F.lag("hour", 1).over(w))
+    gap = F.unix_micros(F.col("hour")) - F.unix_micros(F.lag("hour", 3).over(w))
     feats = (hourly.select("station", "hour", "mean_celsius",
                            F.lag("mean_celsius", 1).over(w).alias("lag1"),
                            F.lag("mean_celsius", 2).over(w).alias("lag2"),
                            F.lag("mean_celsius", 3).over(w).alias("lag3"),
                            gap.alias("_gap"))
-             .where(F.col("lag3").isNotNull() & (F.col("_gap") == F.lit(3_600_000_000))))
+             .where(F.col("lag3").isNotNull() & (F.col("_gap") == F.lit(3 * 3_600_000_000))))
     bounds = hourly.select(F.min(F.unix_micros("hour")).alias("lo"), F.max(F.unix_micros("hour")).alias("hi"))
     cut = bounds.select((F.col("hi") - (F.col("hi") - F.col("lo")) * F.lit(test_share)).alias("cut")).scalar()
     assembled = VectorAssembler(inputCols=["lag1", "lag2", "lag3"], outputCol="features").transform(feats)

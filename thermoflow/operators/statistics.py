@@ -2,26 +2,18 @@
 
 Aggregations use Spark's mergeable aggregates (partial aggregation before
 the shuffle): exact ones (min, max, moments, regression), sketches
-(HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) and a
-Misra-Gries summary for heavy hitters.
+(HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles, frequent
+items for heavy hitters).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from thermoflow.operators.quality import utc_day
 from thermoflow.operators.readings import is_hot
 
-# Ship this module's Python functions by value, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 INF = float("inf")
 
 
@@ -95,42 +87,20 @@ def exact_median(hot: DataFrame) -> DataFrame:
              .otherwise(F.col("_median")).alias("median"))
 
 
-def misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce a counter set to at most ``k`` counters (Misra-Gries decrement step)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitter_summary(readings: DataFrame, k: int = 1000) -> DataFrame:
-    """Per-partition Misra-Gries summaries of stations (``station, lower_count``).
-
-    Each task keeps at most ``k`` counters over its Arrow batches; a counter
-    under-counts by at most (task rows)/(k+1), so the summed counters of all
-    tasks under-count by at most total/(k+1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = misra_gries(summary.add(batch["station"].value_counts(), fill_value=0), k)
-        yield pd.DataFrame({"station": summary.index.astype(object), "lower_count": summary.values.astype("int64")})
-
-    return readings.select("station").mapInPandas(summarise, "station string, lower_count long")
-
-
-def heavy_hitters(readings: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
+def heavy_hitters(readings: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Stations sending about ``share`` or more of all readings, found in one pass.
 
-    Estimates under-count by at most total/(k+1); stations are kept when the
-    estimate reaches three quarters of the share threshold, which keeps every
-    station above the threshold and none below half of it (for k >= 200).
+    A frequent-items sketch follows ``tracked`` stations per task and merges.
+    Its estimates are off by well below a tenth of the threshold, and stations
+    are kept from three quarters of it on: that keeps every station above the
+    threshold and none below half of it.
     """
-    total = readings.select(F.count(F.lit(1))).scalar()
-    merged = heavy_hitter_summary(readings, k).groupBy("station").agg(
-        F.sum("lower_count").alias("readings_estimate"))
-    return merged.where(F.col("readings_estimate") >= F.lit(0.75 * share) * total)
+    most = int(2 / share)
+    found = readings.agg(F.count(F.lit(1)).alias("total"),
+                         F.expr(f"approx_top_k(station, {most}, {tracked})").alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(0.75 * share) * F.col("total"))
+            .select(F.col("t.item").alias("station"), F.col("t.count").alias("readings_estimate")))
 
 
 def anomalies(readings: DataFrame, z_limit: float = 4.0, keep: list[str] | None = None) -> DataFrame:

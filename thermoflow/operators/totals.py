@@ -15,43 +15,41 @@ from pyspark.sql import functions as F
 from thermoflow.functions.text import summary_sentence
 
 # Exact sums: each value is rounded to six decimals and summed as a decimal.
-EXACT_TYPE = "decimal(28,6)"
-# Beyond this magnitude a value does not fit the decimal type and is summed as a double.
-EXACT_LIMIT = 1e21
+EXACT_TYPE = "decimal(38,6)"
+# Larger values are whole multiples of a power of two; each band of ten powers is summed in its own unit.
+BAND_START, BAND_BITS = 69, 10
 
 
-def exact_sum_parts(value: Column, name: str) -> list[Column]:
-    """Aggregate columns that together give an order-independent exact sum.
+def _band(value: Column) -> Column:
+    """0 for values that fit the decimal type, else the band of the value's magnitude."""
+    large = F.floor((F.log2(F.abs(value)) - BAND_START) / BAND_BITS) + 1
+    return F.when(F.abs(value).between(2.0 ** BAND_START, 1.7976931348623157e308), F.greatest(F.lit(1), large)) \
+        .otherwise(0).cast("int")
 
-    Finite values are rounded to 6 decimals and summed as decimals, which is
-    associative, so the result does not depend on row order, partitioning or
-    micro-batch boundaries.  NaN and the infinities are counted separately.
-    """
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    small = finite & (F.abs(value) < F.lit(EXACT_LIMIT))
-    return [
-        F.sum(F.when(small, value.cast(EXACT_TYPE))).alias(f"_{name}_dec"),
-        F.sum(F.when(finite & ~small, value)).alias(f"_{name}_big"),
-        F.count_if(F.isnan(value)).alias(f"_{name}_nan"),
-        F.count_if(value == F.lit(float("inf"))).alias(f"_{name}_pos"),
-        F.count_if(value == F.lit(float("-inf"))).alias(f"_{name}_neg"),
-    ]
 
+def _unit(band: Column) -> Column:
+    """The power of two that all values of a band are multiples of."""
+    return F.pow(F.lit(2.0), (band - 1) * BAND_BITS + BAND_START - 53)
 
-def exact_sum_result(name: str) -> Column:
-    """Finish :func:`exact_sum_parts`: the nearest double of the exact sum."""
-    nan, pos, neg = (F.col(f"_{name}_{s}") for s in ("nan", "pos", "neg"))
-    finite = (F.coalesce(F.col(f"_{name}_dec").cast("double"), F.lit(0.0))
-              + F.coalesce(F.col(f"_{name}_big"), F.lit(0.0)))
-    return (F.when(nan > 0, F.lit(float("nan")))
-            .when((pos > 0) & (neg > 0), F.lit(float("nan")))
-            .when(pos > 0, F.lit(float("inf")))
-            .when(neg > 0, F.lit(float("-inf")))
-            .otherwise(finite))
+
+def _exact_parts(name: str) -> list[Column]:
+    value, band = F.col(name), F.col(f"_band_{name}")
+    finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return [
+        F.sum(F.when(finite, F.when(band == 0, value.cast("decimal(28,6)")).otherwise(
+            (value / _unit(band)).cast("long").cast("decimal(28,6)")))).cast(EXACT_TYPE).alias(f"_sum_{name}"),
+        # NaN, or infinities of either sign, decide the sum on their own and add up in any order.
+        F.sum(F.when(~finite, value)).alias(f"_special_{name}"),
+    ]
 
 
-def _exact_cols(name: str) -> list[str]:
-    return [f"_{name}_{s}" for s in ("dec", "big", "nan", "pos", "neg")]
+def _exact_total(name: str) -> Column:
+    """The exact sum as a double: bands are added from the largest down, so row order plays no part."""
+    band, part = F.col(f"_band_{name}"), F.col(f"_sum_{name}")
+    small = F.coalesce(F.sum(F.when(band == 0, part)).cast("double"), F.lit(0.0))
+    large = F.array_sort(F.collect_list(F.when(band > 0, F.struct((-band).alias("b"), part.alias("s")))))
+    total = F.aggregate(large, F.lit(0.0), lambda sum_, x: sum_ + x["s"].cast("double") * _unit(-x["b"])) + small
+    return F.coalesce(F.sum(f"_special_{name}"), total)
 
 
 def station_totals(hot: DataFrame, exact: bool = False, keys: tuple[str, ...] = ("station",)) -> DataFrame:
@@ -66,10 +64,12 @@ def station_totals(hot: DataFrame, exact: bool = False, keys: tuple[str, ...] =
             F.sum("temperature").alias("temperatures"),
             F.sum("humidity").alias("humidities"),
         )
-    parts = exact_sum_parts(F.col("temperature"), "t") + exact_sum_parts(F.col("humidity"), "h")
-    agg = hot.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), *parts)
-    return agg.select(*keys, "count", exact_sum_result("t").alias("temperatures"),
-                      exact_sum_result("h").alias("humidities"))
+    measures = ("temperature", "humidity")
+    banded = hot.withColumns({f"_band_{m}": _band(F.col(m)) for m in measures})
+    parts = banded.groupBy(*keys, *(f"_band_{m}" for m in measures)).agg(
+        F.count(F.lit(1)).alias("count"), *(p for m in measures for p in _exact_parts(m)))
+    return parts.groupBy(*keys).agg(F.sum("count").alias("count"), _exact_total("temperature").alias("temperatures"),
+                                    _exact_total("humidity").alias("humidities"))
 
 
 def station_means(totals: DataFrame, keys: tuple[str, ...] = ("station",)) -> DataFrame:

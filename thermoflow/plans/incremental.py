@@ -1,14 +1,17 @@
 """Incremental batch runs over the line topic with stored read positions.
 
-A run reads, per topic partition, only the records after the stored
-position, folds their hot totals into the stored totals table and stores the
-new positions.  Every run writes a new version of both tables (the previous
-version is never overwritten while it is read), so a failed run leaves the
-last good version in place and a rerun of the same run is a no-op.
+A run reads, per topic partition, only the records after the stored position,
+folds their hot totals into the stored totals and stores the new positions.
+Both tables are written to new folders, and then one commit row names them: a
+run that dies before that leaves the last good version in force and can simply
+be repeated.  A store opened again, by any process, goes on from there.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,56 +19,68 @@ from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.session import new_work_dir
 from thermoflow.sources import tables
+from thermoflow.sources.landing import offsets_between
 from thermoflow.sources.topics import decode_records
 
 POSITIONS_SCHEMA = "topic string, partition_id int, position long"
 TOTALS_SCHEMA = "station string, count long, temperatures double, humidities double"
 
+COMMITS_SCHEMA = "version long, folder string"
+LAST_OFFSET = 2**63 - 1
+
 
 class TotalsStore:
-    """Versioned ``totals`` and ``positions`` tables under one folder."""
+    """Versioned ``totals`` and ``positions`` tables under one lasting folder; one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.version = 0
-
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/version={version:06d}"
+        try:
+            last = spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/commits").orderBy(F.desc("version")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        self.version, self.folder = (last.version, last.folder) if last else (0, None)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        if self.folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{self.folder}/{table}")
 
     def positions(self) -> DataFrame:
-        if self.version == 0:
-            return self.spark.createDataFrame([], POSITIONS_SCHEMA)
-        return self.spark.read.schema(POSITIONS_SCHEMA).parquet(self._path("positions", self.version))
+        return self._read("positions", POSITIONS_SCHEMA)
 
     def totals(self) -> DataFrame:
-        if self.version == 0:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", self.version))
+        return self._read("totals", TOTALS_SCHEMA)
 
     def commit(self, totals: DataFrame, positions: DataFrame) -> None:
-        nxt = self.version + 1
-        totals.write.mode("errorifexists").parquet(self._path("totals", nxt))
-        positions.write.mode("errorifexists").parquet(self._path("positions", nxt))
-        self.version = nxt
+        """Write both tables, then make them the store's version together."""
+        version = self.version + 1
+        folder = f"version-{version:06d}-{uuid.uuid4().hex[:12]}"
+        totals.write.parquet(f"{self.root}/{folder}/totals")
+        positions.write.parquet(f"{self.root}/{folder}/positions")
+        self.spark.createDataFrame([(version, folder)], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/commits")
+        self.version, self.folder = version, folder
 
 
 def run_increment(store: TotalsStore, topic: DataFrame, limits: DataFrame | None = None) -> None:
     """Fold the records after the stored positions (and up to ``limits``, if given) into the store.
 
     ``limits`` holds ``topic, partition_id, upto``: the highest offset this run
-    may read per partition.  Both side tables have one row per topic
-    partition, so they are broadcast.
+    may read per partition.  Positions and limits have one row per topic
+    partition and become filters of the scan, so records read before are not
+    read again.
     """
-    prev = store.positions()
-    fresh = topic.join(F.broadcast(prev), ["topic", "partition_id"], "left").where(
-        F.col("position").isNull() | (F.col("msg_offset") > F.col("position"))).drop("position")
+    after = {(r.topic, r.partition_id): r.position for r in store.positions().collect()}
+    known = offsets_between((*key, position + 1, LAST_OFFSET) for key, position in after.items())
+    fresh = topic.where(known | ~offsets_between((*key, -LAST_OFFSET, LAST_OFFSET) for key in after))
     if limits is not None:
-        fresh = fresh.join(F.broadcast(limits), ["topic", "partition_id"]).where(
-            F.col("msg_offset") <= F.col("upto")).drop("upto")
+        fresh = fresh.where(offsets_between((r.topic, r.partition_id, -LAST_OFFSET, r.upto) for r in limits.collect()))
     hot = R.hot_fahrenheit(R.parse_readings(decode_records(fresh), "value", keep=[]))
     merged = TT.add_totals(store.totals(), TT.station_totals(hot))
     reached = fresh.groupBy("topic", "partition_id").agg(F.max("msg_offset").alias("position"))
-    positions = (prev.unionByName(reached).groupBy("topic", "partition_id")
+    positions = (store.positions().unionByName(reached).groupBy("topic", "partition_id")
                  .agg(F.max("position").alias("position")))
     store.commit(merged, positions)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -49,12 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, object store).  When
-    the setting is absent, as in a local session, a private folder is created
-    and registered so that local runs work; clusters should always set it.
+    the setting is absent, a local session gets a private folder; a cluster
+    session fails, as each executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="thermoflow-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
