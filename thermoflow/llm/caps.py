@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import stored
+from thermoflow.llm.common import runs_in_tasks, stored
 from thermoflow.llm.components import connected_components
 
 CODEWORDS = 1024
@@ -90,6 +90,7 @@ def unit_vectors(packed: list[bytes]) -> np.ndarray:
 
 def capped(classes: DataFrame) -> DataFrame:
     """One row per vector and direction: ``cap``, ``caps`` (all its directions), ``id``, ``copies``, ``label``, ``vector``."""
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, ProductCode] = {}
         for batch in batches:
@@ -132,6 +133,7 @@ def links_within(vectors: np.ndarray, caps: list[bytes], cap: int, least: float)
 
 def linked_groups(members: DataFrame, least: float) -> DataFrame:
     """Per vector and direction: ``links`` counted there, and ``low``, the smallest id it is joined to."""
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.common import runs_in_tasks
+
 ROLES = ("system", "user", "assistant")
 # A state is a role's opening line (even) or a later line of the same turn (odd).
 STATES = 2 * len(ROLES)
@@ -124,6 +126,7 @@ def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "l
     before the first turn, are left out.  Only the counts, a few hundred rows
     and the most frequent markers, reach the driver.
     """
+    @runs_in_tasks
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[tuple[int, str], int] = {}
@@ -161,6 +164,7 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
     chosen = transcripts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(row, turn, role, text, TURN.format(role=role, text=text))

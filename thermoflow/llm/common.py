@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
+
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +20,23 @@ from thermoflow.session import new_work_dir
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+@lru_cache(maxsize=1)
+def _send_package(application: str) -> None:
+    package = Path(__file__).parent.parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    SparkContext.getOrCreate().addPyFile(archive)
+
+
+def runs_in_tasks(work: Callable) -> Callable:
+    """Mark a function for Spark's Python workers and make sure that they can import this package.
+
+    Workers import it rather than receive copies of its functions, so what a
+    module remembers stays warm from task to task.
+    """
+    _send_package(SparkContext.getOrCreate().applicationId)
+    return work
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import ASCII_LOWER, utf8_values, widened, without
+from thermoflow.llm.common import ASCII_LOWER, runs_in_tasks, utf8_values, widened, without
 
 # Lower-cases A-Z and turns every byte that no word holds into a space.
 WORD_BYTES = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in ASCII_LOWER)
@@ -97,6 +97,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
              "contaminated": "boolean"}
     kept = without(docs, set(added))
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = [WindowSearch(blocks[0].value, window)] if len(blocks) == 1 else []
         for batch in batches:

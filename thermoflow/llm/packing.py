@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import id_and_text, stored, utf8_values, widened
+from thermoflow.llm.common import id_and_text, runs_in_tasks, stored, utf8_values, widened
 from thermoflow.llm.tokens import word_encoder
 
 PRICE_ROUNDS = 20
@@ -166,6 +166,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     (of the ids as little-endian unsigned 32-bit numbers) and, if asked for,
     the packed ``ids`` themselves.
     """
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, names = word_encoder(tokenizer_path), ["id", "piece", "start", "length", "ids_crc32", "ids"]
         for batch in batches:
@@ -215,6 +216,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = PRICE_ROUNDS) ->
     columns = np.array([plan.length, plan.first, plan.per, plan.sequence, plan.offset], np.int64)
     shared = pieces.sparkSession.sparkContext.broadcast(columns[:, np.lexsort((columns[1], columns[0]))])
 
+    @runs_in_tasks
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, first, per, sequence, offset = shared.value
         for batch in batches:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import id_and_text, stored, utf8_values, widened, without
+from thermoflow.llm.common import id_and_text, runs_in_tasks, stored, utf8_values, widened, without
 from thermoflow.llm.suffixes import eight_bytes, suffix_buckets
 
 ANCHOR = 16
@@ -67,6 +67,7 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    @runs_in_tasks
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
@@ -97,6 +98,7 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], names)
 
+    @runs_in_tasks
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns: dict[str, list[bytes]] = {n: [] for n in names[1:]}
         for batch in batches:
@@ -176,6 +178,7 @@ def repeated_strings(passages: DataFrame, length: int) -> DataFrame:
     ``text``; equal strings always meet under one key.  Each task goes
     through its passages in blocks of whole keys.
     """
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
@@ -197,6 +200,7 @@ def passages_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The text of ``wanted`` stretches (``id``, ``start``, ``end``, ``anchor``) as rows for comparison."""
     lists = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("wanted"))
 
+    @runs_in_tasks
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column("id").to_pylist(), utf8_values(batch.column("text"))
@@ -242,6 +246,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias("__id"), F.col("spans").alias("__spans"))
     joined = kept.join(spans, kept[id_col] == spans["__id"], "left").drop("__id")
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, listed = [], batch.column("__spans")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import utf8_values
+from thermoflow.llm.common import runs_in_tasks, utf8_values
 
 # How texts are split before byte pairs are merged; belongs to the vocabulary file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,6 +95,7 @@ def section_token_counts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.transform(chosen.cast("array<struct<start:long,end:long>>"), lambda s: s).alias("sections"))
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = span_encoder(ranks_path)
         for batch in batches:

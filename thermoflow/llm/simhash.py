@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import ASCII_LOWER, id_and_text, stored, utf8_values
+from thermoflow.llm.common import ASCII_LOWER, id_and_text, runs_in_tasks, stored, utf8_values
 from thermoflow.llm.components import connected_components
 
 SHINGLE_SEED = 42
@@ -49,6 +49,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 4) -> DataFrame:
     """One row per document: ``id`` and ``print``, the fingerprint as a signed long."""
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in utf8_values(batch.column("text"))], np.uint64)
@@ -184,6 +185,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             for i, m in enumerate(masks)])).alias("key"),
     ).select(F.xxhash64("key.t", "key.bits").alias("key"), "print", "rep")
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
         if not parts:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import ASCII_LOWER, utf8_values, widened, without
+from thermoflow.llm.common import ASCII_LOWER, runs_in_tasks, utf8_values, widened, without
 
 DISCOUNT = 0.75
 BYTES_AT_ONCE = 1 << 22
@@ -143,6 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna().join(
         F.broadcast(sample), "id").withColumn("fold", fold_of("id"))
 
+    @runs_in_tasks
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("toxic").to_pylist()
@@ -172,6 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return ToxicityModel(order, stretch, items[:0], none, items[:0], none)
     model = ToxicityModel.from_counts(items, counts, order, stretch)
 
+    @runs_in_tasks
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.evidence(t) for t in utf8_values(batch.column("text"))]
@@ -192,6 +194,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_c
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = without(docs, {score_col.lower()})
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = shared.value
         for batch in batches:

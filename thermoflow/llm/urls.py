@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import widened, without
+from thermoflow.llm.common import runs_in_tasks, widened, without
 
 RULES_AT_ONCE = 200_000
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -79,6 +79,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", ot
     blocks = [context.broadcast(keyed[i:i + RULES_AT_ONCE]) for i in range(0, len(keyed), RULES_AT_ONCE)]
     kept = without(pages, {"host", "path", "rule", "verdict"}).withColumn("__url", F.col(url_col))
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             urls = [split_url(u) for u in batch.column("__url").to_pylist()]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import stored, utf8_values
+from thermoflow.llm.common import runs_in_tasks, stored, utf8_values
 
 READ_BYTES = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,6 +70,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     revisits = digests.join(holders, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to")]
@@ -131,6 +132,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     A revisit has no ``payload`` but its full digest and size; ``payloads=False``
     leaves the column out for all.
     """
+    @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
         names = [x.split()[0] for x in RECORD.split(", ")]
