@@ -1,5 +1,6 @@
 """Order-dependent jobs, audits and statistics against brute-force pandas versions."""
 
+import json
 import math
 import unicodedata
 
@@ -84,7 +85,7 @@ def test_outage_sessions(spark, sf001, readings):
            for r in A.station_outage_sessions(spark, sf001).collect()}
     norm = {(s, a.tz_convert("UTC") if a.tzinfo else a.tz_localize("UTC"),
              b.tz_convert("UTC") if b.tzinfo else b.tz_localize("UTC"), n) for s, a, b, n in exp}
-    assert len(got) == len(norm)
+    assert got == norm
 
 
 def test_median_quantiles_and_heavy_hitters(spark, sf001, hot, readings):
@@ -128,13 +129,89 @@ def test_regression_and_name_variants(spark, sf001, readings):
 
 
 def test_duplicates_and_dedup_totals(spark, sf001, topic):
-    key = topic.assign(k=topic.msg_key.map(lambda b: None if b is None else bytes(b)),
-                       v=topic.msg_value.map(lambda b: None if b is None else bytes(b)))
-    groups = key.groupby(["partition_id", "k", "v", "msg_ts"], dropna=False).size()
-    assert A.duplicate_record_report(spark, sf001).count() == int((groups >= 2).sum())
-    dedup = {r.station: r["count"] for r in P.station_totals_deduplicated(spark, sf001).collect()}
-    full = {r.station: r["count"] for r in P.station_totals(spark, sf001).collect()}
-    assert dedup.keys() == full.keys() and all(dedup[s] <= full[s] for s in dedup)
+    def plain(b):
+        return None if b is None else bytes(b)
+    copies, hot = {}, {}
+    for r in topic.itertuples():
+        copies.setdefault((r.partition_id, plain(r.msg_key), plain(r.msg_value), r.msg_ts), []).append(r.msg_offset)
+    got = {(r.partition_id, r.first_offset, r.last_offset, r.copies) for r in A.duplicate_record_report(spark, sf001).collect()}
+    assert got == {(k[0], min(v), max(v), len(v)) for k, v in copies.items() if len(v) > 1}
+    for _, _, value, _ in copies:
+        v = model.parse_line(model.decode(value))
+        if isinstance(v, tuple) and model.is_hot(v[1]):
+            hot[v[0]] = hot.get(v[0], 0) + 1
+    assert {r.station: r["count"] for r in P.station_totals_deduplicated(spark, sf001).collect()} == hot
+
+
+def close(a, b):
+    return a == pytest.approx(b, rel=1e-9, abs=1e-9, nan_ok=True)
+
+
+def test_extremes_and_last_seen(spark, sf001, readings, topic):
+    ext = {r.station: r for r in A.station_extremes(spark, sf001).collect()}
+    seen = {r.station: r for r in A.station_last_seen(spark, sf001).collect()}
+    end = topic.msg_ts.max()
+    groups = readings.groupby("station")
+    assert ext.keys() == seen.keys() == set(groups.groups)
+    for st, g in groups:
+        t, h, r = g.temperature.dropna(), g.humidity.dropna(), ext[st]
+        assert r.readings == seen[st].readings == len(g)
+        want = [f(x) if len(x) else None for x in (t, h) for f in (min, max)]
+        assert [r.min_celsius, r.max_celsius, r.min_humidity, r.max_humidity] == want
+        assert seen[st].silent_hours == pytest.approx((end - g.msg_ts.max()).total_seconds() / 3600)
+
+
+def test_sliding_means_cover_every_window(spark, sf001, hot):
+    hours = hot.msg_ts.dt.floor("h")
+    expected = {}
+    for st, hour, t in zip(hot.station, hours, hot.temperature):
+        for back in range(24):
+            slot = expected.setdefault((st, (hour - pd.Timedelta(hours=back)).value), [0, 0.0])
+            slot[0] += 1
+            slot[1] += t
+    got = A.sliding_daily_station_means(spark, sf001).toPandas()
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        n, total = expected[r.station, pd.Timestamp(r.window_start).value]
+        assert r.hot_readings == n and close(r.mean_temperature, total / n)
+
+
+def test_anomalies_and_poisoned_means(spark, sf001, readings, hot):
+    fin = readings[np.isfinite(readings.temperature)]
+    by = fin.groupby("station").temperature
+    z = (fin.temperature - by.transform("mean")) / by.transform(lambda s: s.std(ddof=0))
+    flagged = fin[z.abs() > 4]
+    got = {(r.partition_id, r.msg_offset) for r in A.reading_anomaly_flags(spark, sf001).collect()}
+    assert got == set(zip(flagged.partition_id, flagged.msg_offset))
+    bad = hot[~np.isfinite(hot.temperature) | ~np.isfinite(hot.humidity)].groupby("station").size()
+    poisoned = {r.station: r.bad_readings for r in A.poisoned_station_means(spark, sf001).collect()}
+    assert poisoned == bad.to_dict()
+
+
+def test_throughput_counts_bytes_and_malformed_records(spark, sf001, topic):
+    expected = {}
+    for r in topic.itertuples():
+        slot = expected.setdefault((r.partition_id, r.msg_ts.floor("h").value), [0, 0, 0])
+        slot[0] += 1
+        slot[1] += len(r.msg_value or b"")
+        slot[2] += isinstance(model.parse_line(model.decode(r.msg_value)), str)
+    got = A.topic_throughput_hourly(spark, sf001).toPandas()
+    assert {(r.partition_id, pd.Timestamp(r.hour).value): [r.records, r.value_bytes, r.malformed]
+            for r in got.itertuples()} == expected
+
+
+def test_exports_and_decoded_records(spark, sf001, readings, topic):
+    lines = {(r.partition_id, r.msg_offset): (r.key, r.value) for r in P.export_reading_lines(spark, sf001).collect()}
+    assert lines == {(r.partition_id, r.msg_offset): (
+        r.station, f"{r.station},{model.fixed2(r.temperature)},{model.fixed2(r.humidity)}") for r in readings.itertuples()}
+    records = {(r.partition_id, r.msg_offset): (r.key, r.value) for r in P.read_weather_records(spark, sf001).collect()}
+    assert records == {(r.partition_id, r.msg_offset): (model.decode(r.msg_key), model.decode(r.msg_value))
+                       for r in topic.itertuples()}
+    totals = {r.station: r for r in P.station_totals_exact(spark, sf001).collect()}
+    for r in P.export_totals_json(spark, sf001).collect():
+        stored, want = json.loads(r.value), totals[r.key]
+        assert stored["count"] == want["count"]
+        assert close(float(stored["temperatures"]), want.temperatures) and close(float(stored["humidities"]), want.humidities)
 
 
 def test_stage_counts_agree_with_trace(spark, sf001):

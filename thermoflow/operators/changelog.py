@@ -6,10 +6,11 @@ station.  Its latest valid record per key is the station's state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators.ordered import OFFSET_BLOCK, offset_bucket, with_previous
+from thermoflow.operators.quality import utc_day
 
 STATE = ["station", "count", "temperatures", "humidities"]
 
@@ -51,3 +52,28 @@ def consistency(valid: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
         F.isnan(latest).alias("nan_humidity"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )
+
+
+def daily_growth(valid: DataFrame) -> DataFrame:
+    """What each station's stored totals gained per UTC day: ``station, day, count, temperatures``.
+
+    A day's gain is its last state less the last state of the station's
+    previous day with one; totals that fall give a negative gain.
+    """
+    last = valid.groupBy("station", utc_day(F.col("msg_ts")).alias("day")).agg(F.max_by(
+        F.struct("count", "temperatures"), F.struct("msg_ts", "partition_id", "msg_offset")).alias("s"))
+    before = F.lag("s").over(Window.partitionBy("station").orderBy("day"))
+    return last.select("station", "day", "s", before.alias("b")).select(
+        "station", "day", *[(F.col(f"s.{c}") - F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
+                            for c in ("count", "temperatures")])
+
+
+def reconcile_days(state: DataFrame, archive: DataFrame) -> DataFrame:
+    """Both sides' ``count`` and ``temperatures`` per station and day; a side without a row has zeros."""
+    measures = {"count": F.lit(0).cast("long"), "temperatures": F.lit(0.0)}
+    sides = [("state", "archive", state), ("archive", "state", archive)]
+    rows = [df.select("station", "day", *[F.col(c).alias(f"{side}_{c}") for c in measures],
+                      *[zero.alias(f"{other}_{c}") for c, zero in measures.items()]) for side, other, df in sides]
+    columns = [f"{side}_{c}" for side in ("state", "archive") for c in measures]
+    return (rows[0].unionByName(rows[1]).groupBy("station", "day").agg(*[F.sum(c).alias(c) for c in columns])
+            .withColumn("difference", F.col("state_count") - F.col("archive_count")))

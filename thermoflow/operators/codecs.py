@@ -54,13 +54,13 @@ def export_totals_json(totals: DataFrame) -> DataFrame:
 
 
 def classify_reading_json(df: DataFrame, value: str = "msg_value") -> DataFrame:
-    """Add ``station, temperature, humidity, reason`` parsed from a JSON reading payload.
+    """Add ``station, temperature, humidity, measured, reason`` parsed from a JSON reading payload.
 
     Valid payloads are one JSON object with only the fields station,
     temperature and humidity (the last of a repeated field wins), a string
     station, and numbers that are JSON numbers, numeric strings or absent/null
-    (0.0).  ``reason`` names the first failing check, in the order of
-    ``JSON_REASONS``.
+    (0.0); ``measured`` tells whether there was a temperature.  ``reason`` names
+    the first failing check, in the order of ``JSON_REASONS``.
     """
     staged = J.with_object_fields(df, decode_utf8(F.col(value)), READING_FIELDS, READING_FIELDS)
     v = F.col("_v")
@@ -76,7 +76,8 @@ def classify_reading_json(df: DataFrame, value: str = "msg_value") -> DataFrame:
               .when(F.col("_temperature").isNull() | F.col("_humidity").isNull(), F.lit("bad_number")))
     return values.withColumn("reason", reason).select(
         *df.columns, F.col("_station").alias("station"), F.col("_temperature").alias("temperature"),
-        F.col("_humidity").alias("humidity"), "reason")
+        F.col("_humidity").alias("humidity"), F.coalesce(F.col("_k_temperature") != "VOID", F.lit(False)).alias("measured"),
+        "reason")
 
 
 def import_readings_json(df: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:

@@ -44,15 +44,9 @@ def duplicate_records(topic: DataFrame) -> DataFrame:
             .select("partition_id", "first_offset", "msg_key", "msg_value", "msg_ts", "copies", "last_offset"))
 
 
-def deduplicate_records(topic: DataFrame) -> DataFrame:
-    """One record per (partition, key, value, create time); the lowest offset is kept."""
-    return (topic.groupBy("partition_id", "msg_key", "msg_value", "msg_ts")
-            .agg(F.min("msg_offset").alias("msg_offset"), F.first("topic").alias("topic")))
-
-
 def offset_gaps(topic: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Consecutive offsets of a partition that differ by more than one."""
-    offsets = topic.select("topic", "partition_id", "msg_offset").distinct()
+    offsets = topic.select("topic", "partition_id", "msg_offset")  # a repeated offset makes no gap
     prev = with_previous(offsets, ["topic", "partition_id"], ["msg_offset"],
                          offset_bucket("msg_offset", block), ["msg_offset"])
     return (prev.where(F.col("msg_offset") - F.col("prev_msg_offset") > 1)
@@ -110,10 +104,6 @@ def name_variants(readings: DataFrame) -> DataFrame:
             .where(F.col("_names") > 1).select("station", "folded", "readings"))
 
 
-def with_share(counts: DataFrame, count_col: str, total: Column, name: str = "share") -> DataFrame:
-    return counts.withColumn(name, F.col(count_col) / total)
-
-
 def archive_audit(classified: DataFrame) -> DataFrame:
     """Per archive file: lines, headers, byte-order mark, carriage returns, malformed and hot lines.
 

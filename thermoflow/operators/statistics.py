@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoflow.operators.ordered import with_running
 from thermoflow.operators.quality import utc_day
 from thermoflow.operators.readings import is_hot
 
@@ -42,9 +43,8 @@ def hot_share(readings: DataFrame) -> DataFrame:
 
 def record_share(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Stations sending at least ``min_share`` of all readings, with their share."""
-    total = readings.select(F.count(F.lit(1))).scalar()
-    return (readings.groupBy("station").agg(F.count(F.lit(1)).alias("readings"))
-            .withColumn("share", F.col("readings") / total)
+    counts = readings.groupBy("station").agg(F.count(F.lit(1)).alias("readings"))
+    return (counts.withColumn("share", F.col("readings") / counts.select(F.sum("readings")).scalar())
             .where(F.col("share") >= F.lit(min_share)))
 
 
@@ -74,17 +74,16 @@ def hot_quantiles(hot: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def exact_median(hot: DataFrame) -> DataFrame:
     """Exact median per station; the mean of the two middle values when the count is even.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value and
-    merges them across tasks, so memory grows with distinct temperatures of a
-    station, not with its number of readings.
+    Equal temperatures are counted first.  Running counts over blocks of one
+    degree then find the middle, so a station's temperatures never meet in one task.
     """
-    t = F.col("temperature")
-    return hot.groupBy("station").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile(t, 0.5).alias("_median"),
-        F.min(t).alias("_lo"), F.max(t).alias("_hi"),
-    ).select("station", "count", F.when(F.col("_median").isNull() & (F.col("_hi") == INF), F.lit(INF))
-             .otherwise(F.col("_median")).alias("median"))
+    counts = hot.groupBy("station", "temperature").agg(F.count(F.lit(1)).alias("_n"))
+    upto = with_running(counts, ["station"], ["temperature"], F.floor("temperature"), sums={"_upto": F.col("_n")})
+    totals = counts.groupBy("station").agg(F.sum("_n").alias("count"))
+    lower, upper = F.floor((F.col("count") + 1) / 2), F.floor(F.col("count") / 2) + 1
+    middle = upto.join(totals, "station").where((F.col("_upto") >= lower) & (F.col("_upto") - F.col("_n") < upper))
+    return middle.groupBy("station", "count").agg(
+        ((F.min("temperature") + F.max("temperature")) / 2).alias("median"))
 
 
 def heavy_hitters(readings: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:

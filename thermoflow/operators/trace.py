@@ -2,8 +2,8 @@
 
 Stages, in order: READ (raw records), CONVERT (typed readings), FILTER (hot
 readings), MAP_TO_FAHRENHEIT (hot readings in Fahrenheit), AGGREGATE
-(per-station totals) and SUMMARIZE (summary sentences).  The audit is a
-table; live counts come from ``DataFrame.observe`` and leave the data as is.
+(per-station totals) and SUMMARIZE (summary sentences).  The running report
+counts its own stages (``streaming.reports.counted_report``).
 """
 
 from __future__ import annotations
@@ -76,12 +76,3 @@ def stage_counts(records: DataFrame) -> DataFrame:
         *[F.struct(F.lit(s).alias("stage"), F.col(c).alias("rows")) for s, c in (
             ("READ", "READ"), ("CONVERT", "CONVERT"), ("FILTER", "FILTER"),
             ("MAP_TO_FAHRENHEIT", "FILTER"), ("AGGREGATE", "AGGREGATE"), ("SUMMARIZE", "AGGREGATE"))])))
-
-
-def observe_stage(df: DataFrame, stage: str) -> DataFrame:
-    """Attach a live row counter named after ``stage``; the rows pass unchanged.
-
-    The counter is reported per batch or micro-batch through Spark's
-    observed metrics (``StreamingQueryProgress.observedMetrics``).
-    """
-    return df.observe(f"stage_{stage.lower()}", F.count(F.lit(1)).alias("rows"))

@@ -9,7 +9,8 @@ from thermoflow.operators import quality as Q
 from thermoflow.operators import statistics as S
 from thermoflow.operators import timeseries as TS
 from thermoflow.operators import totals as TT
-from thermoflow.operators.readings import classify_lines, is_hot
+from thermoflow.operators.models import climate_clusters, forecast_next_hour, hourly_series
+from thermoflow.operators.readings import classify_lines
 from thermoflow.plans.readings import hot_readings, parsed_readings, station_means
 from thermoflow.sources import tables
 
@@ -70,7 +71,8 @@ def poisoned_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = (F.abs(t) == F.lit(S.INF)) | F.isnan(h) | (F.abs(h) == F.lit(S.INF))
     per = hot.groupBy("station").agg(F.count(F.lit(1)).alias("count"), F.sum(t).alias("temperatures"),
                                      F.sum(h).alias("humidities"), F.count_if(bad).alias("bad_readings"))
-    means = TT.station_means(per).join(per.select("station", "bad_readings"), "station")
+    means = TT.station_means(per, keys=("station", "bad_readings")).select(
+        "station", "count", "mean_temperature", "mean_humidity", "bad_readings")
     return means.where(~S.finite(F.col("mean_temperature")) | ~S.finite(F.col("mean_humidity")))
 
 
@@ -111,6 +113,16 @@ def station_outage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.outage_sessions(parsed_readings(spark, tables_dir, keep=["msg_ts"]))
 
 
+def station_hot_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of hot readings per station, with start, end, length and peak."""
+    return TS.hot_spells(parsed_readings(spark, tables_dir, keep=WITH_TS))
+
+
+def hourly_temperature_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature of every hour between a station's first and last, silent hours interpolated."""
+    return TS.gapless_hours(hourly_series(parsed_readings(spark, tables_dir, keep=["msg_ts"])))
+
+
 def approx_distinct_stations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.distinct_stations_daily(parsed_readings(spark, tables_dir, keep=["msg_ts"]))
 
@@ -137,13 +149,9 @@ def station_humidity_regression(spark: SparkSession, tables_dir: str) -> DataFra
 
 def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations grouped by k-means on mean temperature and humidity of all readings."""
-    from thermoflow.operators.models import climate_clusters
-
     return climate_clusters(parsed_readings(spark, tables_dir, keep=[]))
 
 
 def temperature_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-hour temperature forecast per station, scored on the latest fifth of the hours."""
-    from thermoflow.operators.models import forecast_next_hour
-
     return forecast_next_hour(parsed_readings(spark, tables_dir, keep=["msg_ts"]))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.text import decode_utf8
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.sources import tables
@@ -154,11 +155,10 @@ def station_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot totals after dropping records repeated with the same partition, key, value and create time."""
-    from thermoflow.operators.quality import deduplicate_records
-
-    unique = deduplicate_records(tables.readings_topic(spark, tables_dir))
-    lines = unique.select(F.make_valid_utf8(F.col("msg_value").cast("string")).alias("value"))
-    return TT.station_totals(R.hot_fahrenheit(R.parse_readings(lines, "value", keep=[])))
+    identity = ["partition_id", "msg_key", "msg_value", "msg_ts"]
+    lines = tables.readings_topic(spark, tables_dir).select(*identity, decode_utf8(F.col("msg_value")).alias("value"))
+    hot = R.filter_hot(R.parse_readings(lines, "value", keep=identity))  # only hot readings are shuffled and compared
+    return TT.station_totals(R.to_fahrenheit(hot.distinct()))
 
 
 def stage_trace(spark: SparkSession, tables_dir: str) -> DataFrame:

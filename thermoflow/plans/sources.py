@@ -89,9 +89,15 @@ def archive_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.classify_lines(tables.archive_lines(spark, tables_dir), "line_text")
 
 
+def archive_readings(archive: DataFrame) -> DataFrame:
+    return R.parse_readings(archive, "line_text", keep=["file_path", "line_no"])
+
+
 def parse_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed archive lines as readings, with file and line number."""
-    return R.parse_readings(tables.archive_lines(spark, tables_dir), "line_text", keep=["file_path", "line_no"])
+    """Well-formed archive lines as readings, with file and line number; the others are written to a quarantine."""
+    return write_outputs(spark, "archive-readings", {
+        "readings": archive_readings(tables.archive_lines(spark, tables_dir)),
+        "quarantine": archive_quarantine(spark, tables_dir)}, "readings")
 
 
 def archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,10 +112,16 @@ def archive_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_archive_as_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive readings republished as keyed ``station,C,H`` records in file and line order."""
-    readings = parse_archive_lines(spark, tables_dir)
-    return (C.export_reading_lines(readings, keep=["file_path", "line_no"])
-            .sortWithinPartitions("file_path", "line_no"))
+    """Archive readings republished as keyed ``station,C,H`` records; malformed lines go to a quarantine.
+
+    Over the written files the records are in file and line order, also where
+    a collector file is split over two of them.
+    """
+    place = ["file_path", "line_no"]
+    ordered = tables.archive_lines(spark, tables_dir).repartitionByRange(*place).sortWithinPartitions(*place)
+    return write_outputs(spark, "archive-records", {
+        "records": C.export_reading_lines(archive_readings(ordered), keep=place),
+        "quarantine": archive_quarantine(spark, tables_dir)}, "records")
 
 
 def archive_hot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

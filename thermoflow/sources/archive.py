@@ -26,8 +26,3 @@ def read_archive_text(spark: SparkSession, folder: str) -> DataFrame:
                      F.make_valid_utf8(F.col("content").cast("string")).alias("_text")))
     lines = files.select("file_path", F.posexplode(F.split(F.regexp_replace("_text", "\n$", ""), "\n", -1)))
     return lines.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line_text"))
-
-
-def archive_records(archive: DataFrame) -> DataFrame:
-    """Archive lines as decoded records (``value`` = line) with file coordinates."""
-    return archive.select("file_path", "line_no", F.col("line_text").alias("value"))
