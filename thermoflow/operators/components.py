@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.session import new_work_dir
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    path = new_work_dir(edges.sparkSession, "component-edges")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from thermoflow.sources.store import stored
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -33,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends are ignored.  Returns ``node``, ``component``; an isolated node has
     no row.
     """
-    edges = _stored(edges.select("u", "v").where("u != v").distinct())
+    edges = stored(edges.select("u", "v").where("u != v").distinct(), "component-edges")
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -41,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = _to_smallest(large)
         small = (low.select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .union(low.select("u", F.col("low").alias("v"))).where("u != v").distinct())
-        edges = _stored(small)
+        edges = stored(small, "component-edges")
         seen = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if seen == state:
             break

@@ -2,8 +2,8 @@
 
 Both models learn from aggregates (one row per station, or per station and
 hour), never from a collected sample: the training data shrinks by
-aggregation on the executors first and Spark ML then iterates over it as a
-distributed DataFrame.
+aggregation on the executors first, is stored, and Spark ML then iterates
+over it as a distributed DataFrame.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators.quality import hour_start
 from thermoflow.operators.statistics import finite
+from thermoflow.sources.store import stored
 
 
 def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> DataFrame:
@@ -28,7 +29,8 @@ def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 42, max_iter:
     fin = readings.where(finite(F.col("temperature")) & finite(F.col("humidity")))
     per = fin.groupBy("station").agg(F.count(F.lit(1)).alias("readings"),
                                      F.avg("temperature").alias("mean_celsius"), F.avg("humidity").alias("mean_humidity"))
-    vec = VectorAssembler(inputCols=["mean_celsius", "mean_humidity"], outputCol="_raw").transform(per)
+    vec = VectorAssembler(inputCols=["mean_celsius", "mean_humidity"], outputCol="_raw").transform(
+        stored(per, "station-means"))
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(scaled)
     if model.summary.numIter >= max_iter:
@@ -52,7 +54,7 @@ def forecast_next_hour(readings: DataFrame, test_share: float = 0.2) -> DataFram
     on the earlier hours and scored on the last ``test_share`` of the time
     span; the persistence forecast (next hour = this hour) is scored alongside.
     """
-    hourly = hourly_series(readings)
+    hourly = stored(hourly_series(readings), "hourly-means")
     w = Window.partitionBy("station").orderBy("hour")
     gap = F.unix_micros(F.col("hour")) - F.unix_micros(F.lag("hour", 3).over(w))
     feats = (hourly.select("station", "hour", "mean_celsius",

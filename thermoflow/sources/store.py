@@ -19,3 +19,10 @@ def write_outputs(spark: SparkSession, name: str, outputs: dict[str, DataFrame],
     for key, df in outputs.items():
         df.write.mode("errorifexists").parquet(f"{root}/{key}")
     return spark.read.parquet(f"{root}/{result}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared working folder and read it back, so that later steps do not redo it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
