@@ -46,8 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents as pieces placed in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+    """The remaining documents as pieces, each with its token ids, placed in sequences of 4096 tokens."""
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True)
+    return packed.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
