@@ -113,3 +113,20 @@ def test_roles_are_recovered_from_unseen_transcripts(spark):
     assert 900 not in found and 901 not in found and found[902][0][1] == "no marker at all"
     untrained = chat.learn_roles(data.limit(0))
     assert chat.format_transcripts(data, untrained).count() >= 401
+
+
+def test_parts_of_a_transcript_read_like_the_whole(spark):
+    # Made-up chat turns; every third has no marker, so its role follows from the turn before.
+    turns = [("user", "assistant")[i % 2] for i in range(90)]
+    said = [("" if i % 3 == 2 else ("User: ", "Bot: ")[i % 2]) + f"line {i} of the talk." for i in range(90)]
+
+    def part(key, number, start, end):
+        return key, number, "\n\n".join(said[start:end]) + "\n\n", [r for role in turns[start:end] for r in (role, None)] + [None]
+
+    rows = [part(key, at // size, at, at + size) for key, size in ((1, 90), (2, 5), (None, 5)) for at in range(0, 90, size)]
+    data = spark.createDataFrame(rows, "id long, part long, text string, line_roles array<string>").repartition(5)
+    model = chat.learn_roles(data.where("id = 1"))
+    found = chat.format_transcripts(data, model, part_col="part").collect()
+    for key in (1, 2, None):
+        own = sorted((r.turn, r.part, r.role) for r in found if r.id == key)
+        assert own == [(i, 0 if key == 1 else i // 5, role) for i, role in enumerate(turns)]

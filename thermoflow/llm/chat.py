@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +78,15 @@ class RoleModel:
             other[kind] = np.log(0.5 / total)
         return cls(np.log(moves / moves.sum(axis=1, keepdims=True)), emits, other)
 
-    def states(self, seen: list[tuple[str, ...]]) -> list[int]:
-        """The likeliest state of each line (Viterbi)."""
+    def states(self, seen: list[tuple[str, ...]], before: int = START) -> list[int]:
+        """The likeliest state of each line (Viterbi); after another part, whose last state is ``before``, a turn opens."""
         back, score = [], None
         for names in seen:
             fit = sum(self.emits.get(n, self.other.get(n.partition(" ")[0], 0.0)) for n in names)
             if score is None:
-                score = self.moves[START] + fit
+                score = self.moves[before] + fit
+                if before != START:
+                    score[1::2] = -np.inf
                 continue
             steps = score[:, None] + self.moves[:STATES]
             back.append(steps.argmax(axis=0))
@@ -95,10 +98,16 @@ class RoleModel:
             path.append(int(step[path[-1]]))
         return path[::-1]
 
-    def turns(self, transcript: str) -> list[tuple[str, str]]:
+    def passage(self, seen: list[tuple[str, ...]], before: int) -> tuple[int, int]:
+        """The last state of a part that follows ``before``, and how many turns the part has."""
+        states = self.states(seen, before)
+        opened = sum(s % 2 == 0 or at == 0 or states[at - 1] // 2 != s // 2 for at, s in enumerate(states))
+        return (states[-1] if states else before), opened
+
+    def turns(self, transcript: str, before: int = START) -> list[tuple[str, str]]:
         """(role, text) of every turn, without speaker markers and outer blank lines."""
         lines = transcript.split("\n")
-        states = iter(self.states(features(lines)))
+        states = iter(self.states(features(lines), before))
         turns: list[tuple[str, list[str]]] = []
         for line in lines:
             if not line.strip():
@@ -155,26 +164,84 @@ def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "l
     return RoleModel.from_counts({(r.state, r.feature): r.n for r in counts.collect()})
 
 
-def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "id", text_col: str = "text") -> DataFrame:
+def part_starts(parts: DataFrame, model: Broadcast[RoleModel]) -> DataFrame:
+    """For every part after a transcript's first: ``before``, the state it follows, and ``first``, its first turn's number.
+
+    Parts are read side by side, each for every state that it could follow;
+    only these few numbers per part are then put in order.
+    """
+    several = parts.groupBy("id").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(
+        F.col("id").alias("several"))
+    long = parts.join(F.broadcast(several), F.col("id").eqNullSafe(F.col("several")), "left_semi")
+    kind = parts.schema["id"].dataType.simpleString()
+
+    @runs_in_tasks
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, turns = [], []
+            for text in batch.column("text").to_pylist():
+                seen = features((text or "").split("\n"))
+                end, count = zip(*(model.value.passage(seen, before) for before in range(STATES + 1)))
+                ends.append(end)
+                turns.append(count)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("part"), pa.array(ends, pa.list_(pa.int32())), pa.array(turns, pa.list_(pa.int64()))],
+                ["id", "part", "ends", "turns"])
+
+    @runs_in_tasks
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, passages in enumerate(batch.column("passages").to_pylist()):
+                before, first = START, 0
+                for at, passage in enumerate(passages):
+                    if at:
+                        rows.append((row, passage["part"], before, first))
+                    before, first = passage["ends"][before], first + passage["turns"][before]
+            row, *columns = zip(*rows) if rows else ((),) * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row, pa.int64())),
+                 *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int64())))],
+                ["id", "part", "before", "first"])
+
+    passages = long.mapInArrow(read, f"id {kind}, part long, ends array<int>, turns array<long>").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("part", "ends", "turns"))).alias("passages"))
+    return passages.mapInArrow(follow, f"id {kind}, part long, before int, first long")
+
+
+def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "id", text_col: str = "text",
+                       part_col: str | None = None) -> DataFrame:
     """One row per turn: ``id``, ``turn`` (from 0), ``role``, ``text`` and ``rendered``, its canonical form.
 
     Transcripts that are null, empty or blank have no turns; rows that share an
-    id are separate transcripts.
+    id are separate transcripts.  With ``part_col`` they are instead the parts
+    of one, in that column's order and each beginning with a turn: roles follow
+    from the part before, turns are numbered on, and ``part`` is returned too.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
-    chosen = transcripts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    part = F.lit(0) if part_col is None else F.col(part_col)
+    chosen = transcripts.select(F.col(id_col).alias("id"), part.cast("long").alias("part"), F.col(text_col).alias("text"))
+    kind = chosen.schema["id"].dataType.simpleString()
+    if part_col is None:
+        placed = chosen.withColumns({"before": F.lit(START), "first": F.lit(0).cast("long")})
+    else:
+        starts = part_starts(chosen, shared).withColumnsRenamed({"id": "of", "part": "nth"})
+        placed = chosen.join(F.broadcast(starts), F.col("id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("nth")), "left").select(
+            "id", "part", "text", F.coalesce("before", F.lit(START)).alias("before"), F.coalesce("first", F.lit(0)).alias("first"))
 
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            given = zip(*(batch.column(c).to_pylist() for c in ("text", "before", "first")))
             rows = [(row, turn, role, text, TURN.format(role=role, text=text))
-                    for row, transcript in enumerate(batch.column("text").to_pylist())
-                    for turn, (role, text) in enumerate(shared.value.turns(transcript or ""))]
+                    for row, (transcript, before, first) in enumerate(given)
+                    for turn, (role, text) in enumerate(shared.value.turns(transcript or "", before), first)]
             row, *columns = zip(*rows) if rows else ((),) * 5
             kinds = (pa.int32(), pa.string(), pa.string(), pa.string())
+            row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["id", "turn", "role", "text", "rendered"])
+                [batch.column("id").take(row), batch.column("part").take(row), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                ["id", "part", "turn", "role", "text", "rendered"])
 
-    kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(work, f"id {kind}, turn int, role string, text string, rendered string")
+    turns = placed.mapInArrow(work, f"id {kind}, part long, turn int, role string, text string, rendered string")
+    return turns.drop("part") if part_col is None else turns
