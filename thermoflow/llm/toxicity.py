@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +130,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           sample_per_class: int = SAMPLE_PER_CLASS, max_grams: int = MAX_GRAMS) -> ToxicityModel:
     """Fit the models on labelled texts outside fold 0, the fold kept for evaluation.
 
-    One more fold only sets the score's curve.  ``sample_per_class`` bounds the
+    One more fold only sets the score's curve; if few labels leave it without
+    one of the classes, all training texts set it.  ``sample_per_class`` bounds the
     labelled rows used, chosen by a hash of their id; their ids are the only
     rows broadcast.  Rows without a label or text are left out.  Without
     examples of both classes the model scores every text 0.
@@ -180,8 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("toxic")],
                                              ["evidence", "toxic"])
 
-    known = texts.where(F.col("fold") == CALIBRATION_FOLD).select("text", "toxic").mapInArrow(
-        weigh, "evidence double, toxic boolean").toPandas()
+    def weighed(part: DataFrame) -> pd.DataFrame:
+        return part.select("text", "toxic").mapInArrow(weigh, "evidence double, toxic boolean").toPandas()
+
+    known = weighed(texts.where(F.col("fold") == CALIBRATION_FOLD))
+    if known["toxic"].nunique() < 2:
+        known = weighed(texts)
     model.calibrate(known["evidence"].to_numpy(float), known["toxic"].to_numpy(bool))
     return model
 
