@@ -42,6 +42,17 @@ def test_vectors_link_as_in_brute_force(spark, monkeypatch, group):
     assert found[2001].component == 1006 and not found[2001].kept and found[1006].kept
 
 
+def test_vectors_belong_to_every_direction_above_the_threshold():
+    code = caps.ProductCode(16, codewords=64, caps=60)
+    vectors = caps.unit_vectors([v.tobytes() for v in np.random.default_rng(5).standard_normal((40, 16))])
+    left, right = ((vectors @ code.rotation)[:, a:b] @ w.T for a, b, w in zip(code.cuts, code.cuts[1:], code.words))
+    above = (left[:, :, None] + right[:, None, :] >= code.least).reshape(len(vectors), -1)
+    row, cap = code.directions(vectors)
+    many = np.flatnonzero(above.sum(axis=1) >= caps.LEAST_CAPS)
+    assert above.sum(axis=1).max() > 60
+    assert all(sorted(cap[row == i]) == np.flatnonzero(above[i]).tolist() for i in many)
+
+
 def test_archives_give_back_every_page(spark):
     page, large = "<p>" + "page " * 300, random.Random(1).randbytes(9_000_000).hex()
     pages = [(1, "http://a.example/ü b", page), (2, None, page), (3, "x\r\ny", page), (4, "u", None), (5, "u", ""),

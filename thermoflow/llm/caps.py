@@ -26,8 +26,6 @@ BLOCKS = 2
 CAPS = 24
 # Fewer than this would make a missed pair likely: such a vector's threshold is lowered.
 LEAST_CAPS, STEP = 16, 0.03
-# Vectors within reach of far more directions keep the nearest; similar vectors keep mostly the same ones.
-MOST_CAPS = 32
 # Vectors of one direction compared in one piece; larger groups are cut and paired piece by piece.
 GROUP = 2048
 ROWS_AT_ONCE = 256
@@ -75,10 +73,6 @@ class ProductCode:
             fits[part] = (ranked[row[part]] >= need[part, None]).sum(axis=1)
         nth = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
         row, word = np.repeat(row, fits), np.repeat(word, fits)
-        nearest = np.lexsort((-left[row, word] - ranked[row, nth], row))
-        row, word, nth = row[nearest], word[nearest], nth[nearest]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        row, word, nth = (x[place < MOST_CAPS] for x in (row, word, nth))
         return row, word * len(self.words[1]) + order[row, nth]
 
 
