@@ -10,17 +10,22 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.common import ASCII_LOWER, runs_in_tasks, utf8_values, widened, without
+from thermoflow.session import new_work_dir
 
 # Lower-cases A-Z and turns every byte that no word holds into a space.
 WORD_BYTES = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in ASCII_LOWER)
 # Benchmark items whose windows are searched together; bounds a task's tables.
 BLOCK_BYTES = 16 << 20
+ITEMS_AT_ONCE = 256
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -65,15 +70,19 @@ class WindowSearch:
                 end += 1
 
 
-def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's items in blocks of bounded size, read one partition at a time."""
+def item_blocks(path: str, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The stored items (``i``, ``t``) in blocks of bounded size, of which only one is held at a time."""
+    files, root = FileSystem.from_uri(path)
     block, size = [], 0
-    for item, text in items.toLocalIterator():
-        block.append((item, text.encode()))
-        size += len(block[-1][1])
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
+    for name in sorted(f.path for f in files.get_file_info(FileSelector(root)) if f.base_name.startswith("part-")):
+        with files.open_input_file(name) as source:
+            for batch in pq.ParquetFile(source).iter_batches(ITEMS_AT_ONCE):
+                for item, text in zip(batch.column("i").to_pylist(), utf8_values(batch.column("t"))):
+                    block.append((item, text))
+                    size += len(text)
+                    if size >= block_bytes:
+                        yield block
+                        block, size = [], 0
     if block:
         yield block
 
@@ -87,24 +96,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     ``n_items``, ``items_sha256`` (of the sorted, comma-joined item ids) and
     ``contaminated``; columns of these names are replaced.  Null and empty
     texts have no words; items without text or id are not searched for; items
-    repeated under one id count once.  No row is shuffled: the benchmark goes
-    to every task in blocks of at most ``block_bytes`` plus one item.
+    repeated under one id count once.  No row is shuffled: the benchmark is
+    stored in the shared working folder, where every task reads it in blocks of
+    at most ``block_bytes`` plus one item.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("i"), F.col(item_text_col).alias("t")).dropna()
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in item_blocks(items, block_bytes)]
+    path = new_work_dir(docs.sparkSession, "benchmark-items")
+    items.write.parquet(path)
     added = {"n_words": "long", "n_hit": "long", "n_items": "long", "items_sha256": "string",
              "contaminated": "boolean"}
     kept = without(docs, set(added))
 
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = [WindowSearch(blocks[0].value, window)] if len(blocks) == 1 else []
+        first = list(islice(item_blocks(path, block_bytes), 2))
+        # One block's tables serve all batches; more are built anew for each, one at a time.
+        searches = [WindowSearch(b, window) for b in first] if len(first) < 2 else None
+        del first
         for batch in batches:
             texts = utf8_values(batch.column(text_col))
             hits: list[tuple[bytearray | None, set[str]]] = [(None, set())] * len(texts)
             counts = [0] * len(texts)
-            for search in searches or (WindowSearch(b.value, window) for b in blocks):
+            for search in (WindowSearch(b, window) for b in item_blocks(path, block_bytes)) if searches is None else searches:
                 for row, text in enumerate(texts):
                     words = words_of(text)
                     counts[row] = len(words)
@@ -114,7 +127,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                             hits[row] = marks, found = bytearray(len(words)), set()
                         marks[start:end] = b"\1" * (end - start)
                         found |= owners
-            if not blocks:
+            if searches == []:
                 counts = [len(words_of(t)) for t in texts]
             n_hit = [m.count(1) if m else 0 for m, _ in hits]
             columns = [counts, n_hit, [len(f) for _, f in hits],
