@@ -23,10 +23,8 @@ from thermoflow.llm.common import ASCII_LOWER, runs_in_tasks, utf8_values, widen
 
 DISCOUNT = 0.75
 BYTES_AT_ONCE = 1 << 22
-# The classifier is fitted on at most this many labelled rows of each class ...
+# The classifier is fitted on at most this many labelled rows of each class.
 SAMPLE_PER_CLASS = 20_000
-# ... and keeps at most this many n-grams, the most frequent ones.
-MAX_GRAMS = 2_000_000
 FOLDS = 5
 CALIBRATION_FOLD = 4
 
@@ -127,7 +125,7 @@ class ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", order: int = 4, stretch: int = 10,
-          sample_per_class: int = SAMPLE_PER_CLASS, max_grams: int = MAX_GRAMS) -> ToxicityModel:
+          sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit the models on labelled texts outside fold 0, the fold kept for evaluation.
 
     One more fold only sets the score's curve; if few labels leave it without
@@ -166,10 +164,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     counted = (texts.where(F.col("fold") != CALIBRATION_FOLD).select("text", "toxic")
                .mapInArrow(count, "gram long, ordinary long, toxic long")
                .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-               .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(max_grams).toPandas())
-    counted = counted.sort_values("gram")
-    counts = np.stack([counted["ordinary"].to_numpy(np.int64), counted["toxic"].to_numpy(np.int64)])
-    items = counted["gram"].to_numpy(np.int64).view(np.uint64)
+               .toArrow().sort_by("gram"))
+    counts = np.stack([counted["ordinary"].to_numpy(), counted["toxic"].to_numpy()])
+    items = counted["gram"].to_numpy().view(np.uint64)
     if not (len(items) and counts.any(axis=1).all()):
         none = np.zeros(0)
         return ToxicityModel(order, stretch, items[:0], none, items[:0], none)
