@@ -141,3 +141,13 @@ def test_parts_of_a_transcript_read_like_the_whole(spark):
     for key in (1, 2, None):
         own = sorted((r.turn, r.part, r.role) for r in found if r.id == key)
         assert own == [(i, 0 if key == 1 else i // 5, role) for i, role in enumerate(turns)]
+
+
+def test_rare_speakers_are_known_among_many_short_lines(spark):
+    # Made-up chat turns: 676 one-word lines are all more frequent than the speaker "Helper".
+    words = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(i, "\n".join(["User: a list, please.", *words]), ["user"] + [None] * len(words)) for i in range(5)]
+    rare = "User: a word, please.\nHelper: here it is."
+    rows += [(i, rare, ["user", "assistant"]) for i in (5, 6)]
+    model = chat.learn_roles(spark.createDataFrame(rows, "id long, text string, line_roles array<string>"))
+    assert model.turns(rare) == [("user", "a word, please."), ("assistant", "here it is.")]

@@ -27,8 +27,6 @@ STATES = 2 * len(ROLES)
 START = STATES
 # Words, brackets and signs that may name a speaker at the start of a line.
 MARKER = re.compile(r"\s*([#>*\[(<|]{0,4}\s?[A-Za-z]{1,16}\s?(?:[\])>|]{1,3}|:|\n|$)|[->*]{1,3}(?=\s))\s*")
-# The most frequent markers that the model knows apart; all others count as "other".
-MAX_MARKERS = 500
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
 
@@ -71,8 +69,6 @@ class RoleModel:
             kinds.setdefault(name.partition(" ")[0], []).append(name)
         emits, other = {}, {}
         for kind, names in kinds.items():
-            if kind == "marker":
-                names = sorted(names, key=lambda n: (-features_seen[n].sum(), n))[:MAX_MARKERS]
             total = sum(features_seen[n] for n in names) + 0.5 * (len(names) + 1)
             emits |= {n: np.log((features_seen[n] + 0.5) / total) for n in names}
             other[kind] = np.log(0.5 / total)
@@ -132,8 +128,8 @@ def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "l
 
     ``roles_col`` has an entry per line: a role where a turn opens, null on its
     other lines and on blank ones.  Rows with a null text or roles, and lines
-    before the first turn, are left out.  Only the counts, a few hundred rows
-    and the most frequent markers, reach the driver.
+    before the first turn, are left out.  Only the counts reach the driver, a
+    few for each different marker.
     """
     @runs_in_tasks
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +156,7 @@ def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "l
 
     labelled = examples.select(F.col(text_col).alias("text"), F.col(roles_col).alias("roles")).dropna()
     counts = labelled.mapInArrow(count, "state int, feature string, n long").groupBy("state", "feature").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "state", "feature").limit(STATES * (MAX_MARKERS + 100))
+        F.sum("n").alias("n"))
     return RoleModel.from_counts({(r.state, r.feature): r.n for r in counts.collect()})
 
 
