@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import caps, decontaminate, packing, repeats, sections, simhash, toxicity, urls, warc
-from thermoflow.llm.common import read_table
+from thermoflow.llm import caps, decontaminate, merkle, mixing, packing, repeats, sections, simhash, toxicity, urls, warc
+from thermoflow.llm.common import ASCII_LOWER, read_table
+from thermoflow.llm.ranks import numbered
 from thermoflow.session import new_work_dir
 
 
@@ -84,3 +85,28 @@ CRAWL_RULES = [
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the crawl rules allow each page's URL, and which rule decides."""
     return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all documents takes of each, the sources weighing 1, 2 and 3 in turn by name."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    sources = docs.select("source").distinct().select(F.lit("").alias("all"), F.isnull("source").alias("unnamed"), "source")
+    weights = numbered(sources, "all", ["unnamed", "source"]).select("source", (1 + F.col("place") % 3).alias("weight"))
+    return mixing.mixture(docs, weights).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether the proofs expose texts that were lower-cased.
+
+    A third of the documents, chosen by the checksum of their ids, is checked
+    with such a text.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    letters = [bytes(c for c in range(256) if ASCII_LOWER[c] != c).decode(), bytes(ASCII_LOWER[65:91]).decode()]
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.leaf_digest(*fields, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    claimed = F.when(changed, merkle.leaf_digest(*fields, F.translate("text", *letters))).otherwise(leaf)
+    found = merkle.manifest(docs, leaf, claimed).withColumn("folded_root", merkle.folded_root(F.col("claimed"), F.col("proof")))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
