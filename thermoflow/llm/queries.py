@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import caps, decontaminate, merkle, mixing, packing, repeats, sections, simhash, toxicity, urls, warc
+from thermoflow.llm import alignment, caps, decontaminate, merkle, mixing, packing, repeats, sections, simhash, toxicity, urls, warc
 from thermoflow.llm.common import ASCII_LOWER, read_table
 from thermoflow.llm.ranks import numbered
 from thermoflow.session import new_work_dir
@@ -110,3 +110,10 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = merkle.manifest(docs, leaf, claimed).withColumn("folded_root", merkle.folded_root(F.col("claimed"), F.col("proof")))
     return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece vocabulary overlap in every document."""
+    return alignment.align_tokenizers(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+    ).withColumnsRenamed({"id": "doc_id", "sha256": "groups_sha256"})
