@@ -10,11 +10,11 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,9 @@ from thermoflow.session import new_work_dir
 # Lower-cases A-Z and turns every byte that no word holds into a space.
 WORD_BYTES = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in ASCII_LOWER)
 # Benchmark items whose windows are searched together; bounds a task's tables.
-BLOCK_BYTES = 16 << 20
-ITEMS_AT_ONCE = 256
+BLOCK_BYTES = 2 << 20
+# Text that is searched for one block after another, if there are several.
+HELD_BYTES = 64 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -70,21 +71,75 @@ class WindowSearch:
                 end += 1
 
 
-def item_blocks(path: str, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The stored items (``i``, ``t``) in blocks of bounded size, of which only one is held at a time."""
-    files, root = FileSystem.from_uri(path)
-    block, size = [], 0
-    for name in sorted(f.path for f in files.get_file_info(FileSelector(root)) if f.base_name.startswith("part-")):
-        with files.open_input_file(name) as source:
-            for batch in pq.ParquetFile(source).iter_batches(ITEMS_AT_ONCE):
-                for item, text in zip(batch.column("i").to_pylist(), utf8_values(batch.column("t"))):
-                    block.append((item, text))
-                    size += len(text)
-                    if size >= block_bytes:
-                        yield block
-                        block, size = [], 0
-    if block:
-        yield block
+@lru_cache(maxsize=1)
+def block_search(name: str, window: int) -> WindowSearch:
+    """The tables for one block of items, which Spark has copied to every executor; a process holds one at a time."""
+    items = pq.read_table(SparkFiles.get(name), partitioning=None)
+    return WindowSearch(list(zip(items.column("i").to_pylist(), utf8_values(items.column("t").combine_chunks()))), window)
+
+
+def shared_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Store the items (``i``, ``t``) in blocks of about ``block_bytes`` and have Spark copy them to all executors.
+
+    Spark fetches the files itself, so any file system will do, and hands them
+    to executors that join later too.  Only their names reach the driver.
+    """
+    size = benchmark.agg(F.sum(F.octet_length("t"))).first()[0] or 0
+    path = new_work_dir(benchmark.sparkSession, "benchmark-items")
+    benchmark.repartition(1 + size // block_bytes, "i", "t").write.parquet(path)
+    files = benchmark.sparkSession.read.schema(benchmark.schema).parquet(path).inputFiles()
+    for file in files:
+        benchmark.sparkSession.sparkContext.addFile(file)
+    return sorted(file.rpartition("/")[2] for file in files)
+
+
+def batches_at_once(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= text_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def searched(batch: pa.RecordBatch, text_col: str, hits: list[tuple[bytearray, set[str]] | None], search: WindowSearch) -> None:
+    """Add to ``hits`` the words of each text that ``search`` finds, as marks, and the items they belong to."""
+    for row, text in enumerate(utf8_values(batch.column(text_col))):
+        words = words_of(text)
+        for start, end, owners in search.find(words):
+            if hits[row] is None:
+                hits[row] = bytearray(len(words)), set()
+            marks, found = hits[row]
+            marks[start:end] = b"\1" * (end - start)
+            found |= owners
+
+
+ADDED = {"n_words": "long", "n_hit": "long", "n_items": "long", "items_sha256": "string", "contaminated": "boolean"}
+
+
+def with_hits(batches: Iterator[pa.RecordBatch], text_col: str, blocks: list[str], window: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the columns of ``ADDED``.
+
+    If there are several blocks, texts are gathered first, so that each block's
+    tables are built once for all of them.
+    """
+    for held in batches_at_once(batches, HELD_BYTES if len(blocks) > 1 else 0):
+        hits = [[None] * batch.num_rows for batch in held]
+        for name in blocks:
+            search = block_search(name, window)
+            for batch, found in zip(held, hits):
+                searched(batch, text_col, found, search)
+        for batch, found in zip(held, hits):
+            n_hit = [h[0].count(1) if h else 0 for h in found]
+            items = [sorted(h[1]) if h else [] for h in found]
+            columns = [[len(words_of(t)) for t in utf8_values(batch.column(text_col))], n_hit, [len(i) for i in items],
+                       [hashlib.sha256(",".join(i).encode()).hexdigest() for i in items], [n > 0 for n in n_hit]]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *(pa.array(c, k) for c, k in zip(columns, kinds))], [*batch.schema.names, *ADDED])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -96,46 +151,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     ``n_items``, ``items_sha256`` (of the sorted, comma-joined item ids) and
     ``contaminated``; columns of these names are replaced.  Null and empty
     texts have no words; items without text or id are not searched for; items
-    repeated under one id count once.  No row is shuffled: the benchmark is
-    stored in the shared working folder, where every task reads it in blocks of
-    at most ``block_bytes`` plus one item.
+    repeated under one id count once.  No row is shuffled: every task goes
+    through the benchmark in blocks of about ``block_bytes``.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("i"), F.col(item_text_col).alias("t")).dropna()
-    path = new_work_dir(docs.sparkSession, "benchmark-items")
-    items.write.parquet(path)
-    added = {"n_words": "long", "n_hit": "long", "n_items": "long", "items_sha256": "string",
-             "contaminated": "boolean"}
-    kept = without(docs, set(added))
+    blocks = shared_blocks(items, block_bytes)
+    kept = without(docs, set(ADDED))
 
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = list(islice(item_blocks(path, block_bytes), 2))
-        # One block's tables serve all batches; more are built anew for each, one at a time.
-        searches = [WindowSearch(b, window) for b in first] if len(first) < 2 else None
-        del first
-        for batch in batches:
-            texts = utf8_values(batch.column(text_col))
-            hits: list[tuple[bytearray | None, set[str]]] = [(None, set())] * len(texts)
-            counts = [0] * len(texts)
-            for search in (WindowSearch(b, window) for b in item_blocks(path, block_bytes)) if searches is None else searches:
-                for row, text in enumerate(texts):
-                    words = words_of(text)
-                    counts[row] = len(words)
-                    for start, end, owners in search.find(words):
-                        marks, found = hits[row]
-                        if marks is None:
-                            hits[row] = marks, found = bytearray(len(words)), set()
-                        marks[start:end] = b"\1" * (end - start)
-                        found |= owners
-            if searches == []:
-                counts = [len(words_of(t)) for t in texts]
-            n_hit = [m.count(1) if m else 0 for m, _ in hits]
-            columns = [counts, n_hit, [len(f) for _, f in hits],
-                       [hashlib.sha256(",".join(sorted(f)).encode()).hexdigest() for _, f in hits],
-                       [n > 0 for n in n_hit]]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(c, t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_())))],
-                [*batch.schema.names, *added])
+        return with_hits(batches, text_col, blocks, window)
 
-    return kept.mapInArrow(work, widened(kept, **added))
+    return kept.mapInArrow(work, widened(kept, **ADDED))
