@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from thermoflow.llm.common import runs_in_tasks, stored, utf8_values
 
 READ_BYTES = 1 << 16
+# An archive ends with the record that reaches this size.
+ARCHIVE_BYTES = 128 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A gzip member without content; it ends in a zero byte.
 EMPTY_MEMBER = zlib.compressobj(9, zlib.DEFLATED, 31).flush()
@@ -49,12 +51,14 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                   html_col: str = "html", smallest_revisit: int = 1000) -> None:
+                   html_col: str = "html", smallest_revisit: int = 1000, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record per page into archives under the new folder ``path``.
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes the one
     with the largest id keeps it and the others refer to it.  A null html is an
-    empty payload; pages with a null id are always full records.
+    empty payload; pages with a null id are always full records, and pages that
+    share an id are separate ones.  Every task begins a new archive when one
+    has ``archive_bytes``, so readers can hold an archive in memory.
 
     Spark's text writer stores the files, so any file system it knows will do
     and a lost task leaves nothing behind.  It ends every row with a separator:
@@ -64,14 +68,16 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
-    digests = stored(pages.where((F.length("payload") >= smallest_revisit) & F.col("page_id").isNotNull()).select(
-        "page_id", F.sha2("payload", 256).alias("digest")), "payload-digests")
+    digest = F.when(F.length("payload") >= smallest_revisit, F.sha2("payload", 256))
+    pages = pages.withColumn("digest", F.when(F.col("page_id").isNotNull(), digest))
+    digests = stored(pages.where("digest is not null").select("page_id", "digest"), "payload-digests")
     holders = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(holders, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(holders, "digest").where("page_id != refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to")]
             for page in zip(*columns):
@@ -79,10 +85,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 member = packer.compress(record(*page, date)) + packer.flush()
                 if member[-1]:
                     member += EMPTY_MEMBER
-                yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], pa.binary())], ["member"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([written // archive_bytes], pa.int64()), pa.array([member[:-1]], pa.binary())], ["archive", "member"])
+                written += len(member)
 
-    pages.join(revisits, "page_id", "left").mapInArrow(work, "member binary").select(
-        F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(
+        work, "archive long, member binary").withColumn("member", F.col("member").cast("string")).write.partitionBy(
+        "archive").option("lineSep", "\0").text(path)
 
 
 def members(archive: bytes) -> Iterator[bytes]:
