@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.common import runs_in_tasks
+from thermoflow.llm.common import runs_in_tasks, stored
 
 ROLES = ("system", "user", "assistant")
 # A state is a role's opening line (even) or a later line of the same turn (odd).
@@ -27,6 +27,9 @@ STATES = 2 * len(ROLES)
 START = STATES
 # Words, brackets and signs that may name a speaker at the start of a line.
 MARKER = re.compile(r"\s*([#>*\[(<|]{0,4}\s?[A-Za-z]{1,16}\s?(?:[\])>|]{1,3}|:|\n|$)|[->*]{1,3}(?=\s))\s*")
+# Markers that are counted one by one: those that open the most turns.  The others are counted as one.
+MARKERS = 10_000
+OTHER_MARKER = "marker ?"
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
 
@@ -74,11 +77,19 @@ class RoleModel:
             other[kind] = np.log(0.5 / total)
         return cls(np.log(moves / moves.sum(axis=1, keepdims=True)), emits, other)
 
+    def emission(self, name: str) -> np.ndarray | float:
+        """A feature's log probability in every state; an unknown marker is like those that were not counted apart."""
+        kind = name.partition(" ")[0]
+        known = self.emits.get(name)
+        if known is None and kind == "marker":
+            known = self.emits.get(OTHER_MARKER)
+        return self.other.get(kind, 0.0) if known is None else known
+
     def states(self, seen: list[tuple[str, ...]], before: int = START) -> list[int]:
         """The likeliest state of each line (Viterbi); after another part, whose last state is ``before``, a turn opens."""
         back, score = [], None
         for names in seen:
-            fit = sum(self.emits.get(n, self.other.get(n.partition(" ")[0], 0.0)) for n in names)
+            fit = sum(self.emission(n) for n in names)
             if score is None:
                 score = self.moves[before] + fit
                 if before != START:
@@ -123,13 +134,23 @@ class RoleModel:
         return [(role, "\n".join(text).strip("\n")) for role, text in turns]
 
 
-def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "line_roles") -> RoleModel:
+def with_few_markers(counts: DataFrame, markers: int) -> DataFrame:
+    """``counts`` (``state``, ``feature``, ``n``) with all but the ``markers`` that open the most turns counted as one."""
+    opened = F.sum(F.when(F.col("state") % 2 == 0, F.col("n")).otherwise(0))
+    apart = counts.where(F.col("feature").startswith("marker ")).groupBy("feature").agg(opened.alias("opened")).where(
+        "opened > 0").orderBy(F.desc("opened"), "feature").limit(markers).select(F.col("feature").alias("apart"))
+    name = F.when(F.col("apart").isNull() & F.col("feature").startswith("marker "), OTHER_MARKER).otherwise(F.col("feature"))
+    return counts.join(apart, F.col("feature") == F.col("apart"), "left").groupBy("state", name.alias("feature")).agg(
+        F.sum("n").alias("n"))
+
+
+def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "line_roles", markers: int = MARKERS) -> RoleModel:
     """Count states and features over transcripts whose lines are labelled.
 
     ``roles_col`` has an entry per line: a role where a turn opens, null on its
     other lines and on blank ones.  Rows with a null text or roles, and lines
-    before the first turn, are left out.  Only the counts reach the driver, a
-    few for each different marker.
+    before the first turn, are left out.  Only the counts reach the driver, at
+    most six for each of ``markers`` markers and of some forty other features.
     """
     @runs_in_tasks
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +176,9 @@ def learn_roles(examples: DataFrame, text_col: str = "text", roles_col: str = "l
                 ["state", "feature", "n"])
 
     labelled = examples.select(F.col(text_col).alias("text"), F.col(roles_col).alias("roles")).dropna()
-    counts = labelled.mapInArrow(count, "state int, feature string, n long").groupBy("state", "feature").agg(
-        F.sum("n").alias("n"))
-    return RoleModel.from_counts({(r.state, r.feature): r.n for r in counts.collect()})
+    counts = stored(labelled.mapInArrow(count, "state int, feature string, n long").groupBy("state", "feature").agg(
+        F.sum("n").alias("n")), "role-counts")
+    return RoleModel.from_counts({(r.state, r.feature): r.n for r in with_few_markers(counts, markers).collect()})
 
 
 def part_starts(parts: DataFrame, model: Broadcast[RoleModel]) -> DataFrame:
@@ -168,7 +189,7 @@ def part_starts(parts: DataFrame, model: Broadcast[RoleModel]) -> DataFrame:
     """
     several = parts.groupBy("id").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(
         F.col("id").alias("several"))
-    long = parts.join(F.broadcast(several), F.col("id").eqNullSafe(F.col("several")), "left_semi")
+    long = parts.join(several, F.col("id").eqNullSafe(F.col("several")), "left_semi")
     kind = parts.schema["id"].dataType.simpleString()
 
     @runs_in_tasks
@@ -222,7 +243,7 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "
         placed = chosen.withColumns({"before": F.lit(START), "first": F.lit(0).cast("long")})
     else:
         starts = part_starts(chosen, shared).withColumnsRenamed({"id": "of", "part": "nth"})
-        placed = chosen.join(F.broadcast(starts), F.col("id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("nth")), "left").select(
+        placed = chosen.join(starts, F.col("id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("nth")), "left").select(
             "id", "part", "text", F.coalesce("before", F.lit(START)).alias("before"), F.coalesce("first", F.lit(0)).alias("first"))
 
     @runs_in_tasks
