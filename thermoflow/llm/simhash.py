@@ -24,6 +24,8 @@ from thermoflow.operators.components import connected_components
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 1 << 20
+# Fingerprints of one bucket compared in one piece; larger buckets are cut and their pieces meet two by two.
+PIECE = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -173,6 +175,17 @@ def block_masks(radius: int) -> list[int]:
     return [x | y for x, y in combinations(blocks, 2)]
 
 
+def in_pieces(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with new keys, so that any two rows of one key still meet but no key has many more than two pieces' rows."""
+    large = keyed.groupBy("key").count().where(F.col("count") > PIECE).select(
+        "key", F.ceil(F.col("count") / PIECE).alias("pieces"))
+    cut = keyed.join(large, "key", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1))).withColumn(
+        "piece", F.pmod(F.xxhash64("print"), F.col("pieces")))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+    return met.select(F.when(F.col("pieces") == 1, F.col("key")).otherwise(
+        F.xxhash64("key", F.least("piece", "other"), F.greatest("piece", "other"))).alias("key"), "print", "rep")
+
+
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``u``, ``v`` between representatives of distinct fingerprints (``print``, ``rep``).
 
@@ -196,7 +209,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         a, b = spanning_links(key[order], bits[order].view(np.uint64), radius)
         yield pa.RecordBatch.from_arrays([pa.array(rep[order][a]), pa.array(rep[order][b])], ["u", "v"])
 
-    return keyed.repartition("key").mapInArrow(work, "u long, v long")
+    return in_pieces(keyed).repartition("key").mapInArrow(work, "u long, v long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
