@@ -53,12 +53,14 @@ def test_vectors_belong_to_every_direction_above_the_threshold():
     assert all(sorted(cap[row == i]) == np.flatnonzero(above[i]).tolist() for i in many)
 
 
-def test_archives_give_back_every_page(spark):
+@pytest.mark.parametrize("archive_bytes", [warc.ARCHIVE_BYTES, 500])
+def test_archives_give_back_every_page(spark, archive_bytes):
     page, large = "<p>" + "page " * 300, random.Random(1).randbytes(9_000_000).hex()
     pages = [(1, "http://a.example/ü b", page), (2, None, page), (3, "x\r\ny", page), (4, "u", None), (5, "u", ""),
              (6, "u", "short"), (7, "u", "short"), (8, "u", large), (None, "u", page), (9, "u", "HTTP\r\n\r\nWARC/1.1\r\n\r\n")]
     path = new_work_dir(spark, "archive-test")
-    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path)
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path, archive_bytes=archive_bytes)
+    assert spark.read.format("binaryFile").load(path).count() > (3 if archive_bytes == 500 else 0)
     found = warc.read_archives(spark, path).collect()
     refers = {1: 3, 2: 3}
     want = {i: (len(b), hashlib.sha1(b).hexdigest(), "revisit" if i in refers else "response", refers.get(i),
@@ -68,6 +70,14 @@ def test_archives_give_back_every_page(spark):
     assert len(found) == len(pages)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = [(5, "u", "a" * 2000), (5, "u", "b" * 2000), (9, "u", "a" * 2000), (5, "u", "a" * 2000)]
+    path = new_work_dir(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")[:1]) for r in warc.read_archives(spark, path).collect())
+    assert found == [(5, 0, b"b"), (5, 9, b""), (5, 9, b""), (9, 0, b"a")]
+
+
 def test_damaged_archives_are_refused():
     import zlib
     record = warc.record(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
@@ -151,3 +161,22 @@ def test_rare_speakers_are_known_among_many_short_lines(spark):
     rows += [(i, rare, ["user", "assistant"]) for i in (5, 6)]
     model = chat.learn_roles(spark.createDataFrame(rows, "id long, text string, line_roles array<string>"))
     assert model.turns(rare) == [("user", "a word, please."), ("assistant", "here it is.")]
+    assert len(model.emits) < 30
+
+
+def test_few_markers_are_counted_apart(spark):
+    counts = [(0, "marker a:", 9), (1, "marker a:", 2), (2, "marker b:", 4), (2, "marker c:", 4), (3, "marker d:", 50), (1, "size 3", 7)]
+    found = chat.with_few_markers(spark.createDataFrame(counts, "state int, feature string, n long"), 2).collect()
+    assert sorted(map(tuple, found)) == [(0, "marker a:", 9), (1, "marker a:", 2), (1, "size 3", 7), (2, "marker ?", 4),
+                                         (2, "marker b:", 4), (3, "marker ?", 50)]
+
+
+def test_empty_tables_of_vectors_pages_and_chats(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert caps.near_duplicate_vectors(vectors).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, path := new_work_dir(spark, "archive-test"))
+    assert warc.read_archives(spark, path).count() == 0
+    assert urls.judge_urls(pages, [urls.Rule("block", "net", "/")]).count() == 0
+    chats = spark.createDataFrame([], "id long, text string, line_roles array<string>")
+    assert chat.format_transcripts(chats, chat.learn_roles(chats)).count() == 0

@@ -229,8 +229,27 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return whole.union(parts).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def runs_to_remove(text: bytes, spans: pa.Array, whole_characters: bool) -> list[tuple[int, int]]:
+    """The maximal runs that ``spans`` cover, or only those characters of them that are covered whole."""
+    runs: list[list[int]] = []
+    start, end = (c.to_numpy() for c in spans.flatten())
+    order = np.argsort(start, kind="stable")
+    for s, e in zip(start[order].tolist(), end[order].tolist()):
+        if runs and s <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], e)
+        else:
+            runs.append([s, e])
+    if whole_characters:
+        for run in runs:  # bytes 0x80 to 0xBF go on with a character
+            while run[0] < run[1] and text[run[0]] & 0xC0 == 0x80:
+                run[0] += 1
+            while run[0] < run[1] < len(text) and text[run[1]] & 0xC0 == 0x80:
+                run[1] -= 1
+    return [(s, e) for s, e in runs if s < e]
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   kept_col: str = "kept") -> DataFrame:
+                   kept_col: str = "kept", whole_characters: bool = False) -> DataFrame:
     """``docs`` with what remains of each text.
 
     Texts are compared as UTF-8 bytes, and never across documents.  Adds
@@ -238,7 +257,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept_sha256`` and ``kept_col``, the remaining bytes; columns of these
     names are replaced.  Null texts count as empty.  Rows with a null id keep
     their whole text; rows that share an id are one document to each other and
-    remove nothing from one another, but must hold the same text.
+    remove nothing from one another, but must hold the same text.  With
+    ``whole_characters`` a character goes only if all of its bytes do, so what
+    is kept is valid UTF-8.
     """
     added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", kept_col: "binary"}
     kept = without(docs, set(added))
@@ -251,18 +272,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             rows, listed = [], batch.column("__spans")
             for row, text in enumerate(utf8_values(batch.column(text_col))):
-                pieces, at, runs, reach = [], 0, 0, -1
-                if listed[row].is_valid:
-                    start, end = (c.to_numpy() for c in listed.slice(row, 1).flatten().flatten())
-                    order = np.argsort(start, kind="stable")
-                    for s, e in zip(start[order].tolist(), end[order].tolist()):
-                        if s > reach:
-                            runs += 1
-                            pieces.append(text[at:s])
-                        reach = at = max(at, e)
-                pieces.append(text[at:])
-                rest = b"".join(pieces)
-                rows.append((len(text), len(text) - len(rest), runs, hashlib.sha256(rest).hexdigest(), rest))
+                runs = runs_to_remove(text, listed.slice(row, 1).flatten(), whole_characters) if listed[row].is_valid else []
+                ends = [0, *(at for run in runs for at in run), len(text)]
+                rest = b"".join([text[s:e] for s, e in zip(ends[::2], ends[1::2])])
+                rows.append((len(text), len(text) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), rest))
             others = [n for n in batch.schema.names if n != "__spans"]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
