@@ -30,13 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document without the 50-byte strings of earlier ones.
 
-    Bytes of a character that was cut in two go with it.
+    Only whole characters go.  Documents of which nothing is left go too; those
+    that had no text before stay.
     """
-    left = repeats.remove_repeats(docs, kept_col="rest")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("rest").cast("string")), "\N{REPLACEMENT CHARACTER}", ""))
-    return left.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    left = repeats.remove_repeats(docs, kept_col="rest", whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    changed = F.col("n_removed") > 0
+    return left.withColumn("text", F.when(changed, F.col("rest").cast("string")).otherwise(F.col("text"))).withColumn(
+        "n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
