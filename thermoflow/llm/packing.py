@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from thermoflow.llm.common import id_and_text, runs_in_tasks, stored, utf8_values, widened
 from thermoflow.llm.tokens import word_encoder
 
-PRICE_ROUNDS = 20
+# After how many rounds of pricing a plan is tried.
+PRICE_ROUNDS = (16, 64, 256)
+# How fast prices answer to demand served, and the share of its demand that a configuration serves at once.
+LEARNING_RATE, STEP = 3.0, 0.1
 TEXTS_AT_ONCE = 500
 
 
@@ -64,38 +68,48 @@ def best_fill(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[n
     return value, choice
 
 
-def priced_configurations(counts: np.ndarray, rounds: int) -> dict[tuple[tuple[int, int], ...], float]:
-    """Configurations and how often a near-optimal fractional solution uses them.
+def best_configuration(choice: np.ndarray, first: int, capacity: int) -> dict[int, int]:
+    """The piece of length ``first`` and what :func:`best_fill` puts beside it, as pieces per length."""
+    config, room = {first: 1}, capacity - first
+    while room > 0 and choice[room]:
+        if choice[room] < 0:
+            room -= 1
+            continue
+        config[int(choice[room])] = config.get(int(choice[room]), 0) + 1
+        room -= int(choice[room])
+    return config
+
+
+def fractional_plans(counts: np.ndarray) -> Iterator[tuple[float, dict[tuple[tuple[int, int], ...], float]]]:
+    """Ever better solutions of the linear program by multiplicative weights, one a round.
 
-    Each round prices every length by how far it lags behind its demand and
-    takes, for each length, the best configuration that holds it.  Lengths
-    already served grow cheap, so the mix covers all of them.
+    Yields a lower bound on the sequences needed and how often each
+    configuration is used.  A length's price is its share of a sequence times a
+    weight that falls exponentially with how far its demand is served, so that
+    lengths left behind soon lead the next configurations.  Any prices bound
+    the program from below: the demand's price over that of the dearest
+    configuration.
     """
     capacity = len(counts) - 1
     lengths = np.flatnonzero(counts)
     demand = counts[lengths].astype(float)
-    served = np.zeros(len(lengths))
+    served, total, bound = np.zeros(len(lengths)), 0.0, 0.0
     uses: dict[tuple[tuple[int, int], ...], float] = {}
-    for _ in range(rounds):
-        # Value per token, raised for lengths that lag behind the average of all.
-        lag = served / demand
-        prices = lengths * np.exp(-np.clip(4 * (lag - lag.mean()), -3, 3) / 8)
+    while True:
+        done = served / demand
+        prices = lengths / capacity * np.exp(-LEARNING_RATE * (done - done.min()))
         value, choice = best_fill(lengths, prices, capacity)
+        bound = max(bound, demand @ prices / value[capacity])
         worth = value[capacity - lengths] + prices
-        for index in np.flatnonzero(worth >= 0.999 * worth.max()):
-            config, room = {int(lengths[index]): 1}, capacity - int(lengths[index])
-            while room > 0 and choice[room]:
-                if choice[room] < 0:
-                    room -= 1
-                    continue
-                config[int(choice[room])] = config.get(int(choice[room]), 0) + 1
-                room -= int(choice[room])
-            at = np.searchsorted(lengths, list(config))
-            times = max(0.0, (demand[at] / np.array(list(config.values()))).min() / rounds)
-            served[at] += times * np.array(list(config.values()))
+        for length in lengths[worth >= 0.999 * worth.max()].tolist():
+            config = best_configuration(choice, length, capacity)
+            at, pieces = np.searchsorted(lengths, list(config)), np.array(list(config.values()))
+            times = STEP * (demand[at] / pieces).min()
+            served[at] += times * pieces
+            total += times
             key = tuple(sorted(config.items(), reverse=True))
             uses[key] = uses.get(key, 0.0) + times
-    return uses
+        yield bound, {config: times * bound / total for config, times in uses.items()}
 
 
 def fullest(left: np.ndarray, capacity: int) -> dict[int, int]:
@@ -147,15 +161,23 @@ def rounded(counts: np.ndarray, uses: dict[tuple[tuple[int, int], ...], float])
     return plan
 
 
-def plan_sequences(counts: np.ndarray, rounds: int = PRICE_ROUNDS) -> Plan:
+def plan_sequences(counts: np.ndarray, rounds: tuple[int, ...] = PRICE_ROUNDS) -> Plan:
     """Place ``counts[length]`` pieces of every length into sequences of ``len(counts) - 1`` tokens.
 
-    Where few pieces share a length, rounding can cost more than the program
-    gains; the plan that fills sequences one by one is taken if it needs fewer.
+    The linear program is rounded after each of ``rounds``, until a plan needs
+    no more sequences than the program's bound.  Else the best plan is taken, be
+    it the one that fills all sequences one by one: where few pieces share a
+    length, rounding can cost more than the program gains.
     """
     if not counts.any():
         return Plan()
-    return min(rounded(counts, priced_configurations(counts, rounds)), rounded(counts, {}), key=lambda p: p.sequences)
+    plans = []
+    for nth, (bound, uses) in enumerate(islice(fractional_plans(counts), rounds[-1]), 1):
+        if nth in rounds:
+            plans.append(rounded(counts, uses))
+            if plans[-1].sequences <= bound + 1 - 1e-6:
+                return plans[-1]
+    return min([*plans, rounded(counts, {})], key=lambda plan: plan.sequences)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -202,7 +224,7 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
         "rank", F.col("own") + F.coalesce("before", F.lit(0))).drop("deal", "own", "size", "before")
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = PRICE_ROUNDS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, rounds: tuple[int, ...] = PRICE_ROUNDS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens (column ``length``).
 
     Only the histogram, at most ``capacity`` rows, reaches the driver, and the
