@@ -30,10 +30,12 @@ from thermoflow.llm.suffixes import eight_bytes, suffix_buckets
 
 ANCHOR = 16
 BYTES_AT_ONCE = 1 << 21
+# Text whose equal stretches are settled before anything is shuffled.
+HASHED_AT_ONCE = 1 << 23
 # Passages whose suffixes are sorted together.
 TEXT_AT_ONCE = 1 << 21
 # Anchors with more differing stretches than this have each string placed by its own hash.
-CROWDED = 10_000
+CROWDED = 2000
 SPAN = "id long, start long, end long"
 
 
@@ -81,34 +83,61 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
                     held.append((np.full(len(first), key), first + at, (last - first).astype(np.uint8), anchor,
                                  np.frombuffer(content, ">u8").astype(np.uint64)))
                     size += len(part)
-                if size >= BYTES_AT_ONCE:
+                if size >= HASHED_AT_ONCE:
                     yield dealt(held)
                     held, size = [], 0
         if held:
             yield dealt(held)
 
     def dealt(held: list[tuple]) -> pa.RecordBatch:
-        """One row for each target partition, each column packed; 6 of 8 hash bytes are enough."""
+        """One row for each target partition, each column packed.
+
+        Of equal stretches only those of the smallest id are compared further;
+        the others are settled here, so a passage that stands in most documents
+        sends few rows to its anchor's partition.  Settled ones are dealt by id
+        and have neither anchor nor content.
+        """
         ids, first, width, anchor, content = map(np.concatenate, zip(*held))
-        target = (anchor % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(target, kind="stable")
-        cuts = np.searchsorted(target[order], np.arange(parts + 1))
-        rows = [(t, ids[o].tobytes(), first[o].astype("<u4").tobytes(), width[o].tobytes(), six(anchor[o]), six(content[o]))
-                for t in range(parts) if len(o := order[cuts[t]:cuts[t + 1]])]
+        order = np.lexsort((ids, content, anchor))
+        new = np.concatenate([[True], (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)])
+        copied = np.zeros(len(ids), bool)
+        copied[order] = ids[order] > ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        rows = []
+        for chosen, deal in ((~copied, anchor), (copied, ids.astype(np.uint64))):
+            own = np.flatnonzero(chosen)
+            target = (deal[own] % np.uint64(parts)).astype(np.int64)
+            own = own[np.argsort(target, kind="stable")]
+            cuts = np.searchsorted(np.sort(target), np.arange(parts + 1))
+            rows += [(t, ids[o].tobytes(), first[o].astype("<u4").tobytes(), width[o].tobytes(),
+                      *((b"", b"") if deal is not anchor else ((anchor[o] >> np.uint64(32)).astype("<u4").tobytes(), content[o].tobytes())))
+                     for t in range(parts) if len(o := own[cuts[t]:cuts[t + 1]])]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], names)
 
+    def spans(ids: np.ndarray, first: np.ndarray, width: np.ndarray, key: pa.Array) -> pa.RecordBatch:
+        start = first.astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(start + width + length), key],
+                                          ["id", "start", "end", "anchor"])
+
     @runs_in_tasks
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: dict[str, list[bytes]] = {n: [] for n in names[1:]}
+        held: dict[str, list[bytes]] = {n: [] for n in names[1:]}
+        number = []
         for batch in batches:
-            for name, values in columns.items():
-                values.extend(batch.column(name).to_pylist())
-        packed = {n: b"".join(v) for n, v in columns.items()}
-        if not packed["ids"]:
+            for part, *row in zip(*(batch.column(n).to_pylist() for n in names)):
+                if row[-1]:
+                    number.append(np.full(len(row[2]), part, np.uint64))
+                    for values, value in zip(held.values(), row):
+                        values.append(value)
+                else:
+                    columns = [np.frombuffer(v, k) for v, k in zip(row, ("<i8", "<u4", "u1"))]
+                    yield spans(*columns, pa.nulls(len(columns[0]), pa.int64()))
+        if not number:
             return
-        ids, first, width = (np.frombuffer(packed[n], k) for n, k in (("ids", "<i8"), ("first", "<u4"), ("width", "u1")))
-        anchor, content = unsix(packed["anchor"]), unsix(packed["content"])
+        ids, first, width, anchor, content = (
+            np.frombuffer(b"".join(held[n]), k) for n, k in zip(names[1:], ("<i8", "<u4", "u1", "<u4", "<u8")))
+        # The partition's number is part of the anchor's hash.
+        anchor = np.concatenate(number) << np.uint64(32) | anchor
         order = np.lexsort((ids, content, anchor))
         ids, first, width, anchor, content = (c[order] for c in (ids, first, width, anchor, content))
         new_anchor = np.concatenate([[True], np.diff(anchor) != 0])
@@ -121,26 +150,13 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
         open_ = ~copied & (kinds > 1) & several
         keep = np.flatnonzero(copied | open_)
         key = np.where(kinds[keep] > CROWDED, -1 - anchor[keep].astype(np.int64), anchor[keep].astype(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[keep]), pa.array(first[keep].astype(np.int64)),
-             pa.array(first[keep].astype(np.int64) + width[keep] + length), pa.array(key, mask=copied[keep])],
-            ["id", "start", "end", "anchor"])
+        yield spans(ids[keep], first[keep], width[keep], pa.array(key, mask=copied[keep]))
 
     names = ["part", "ids", "first", "width", "anchor", "content"]
     return (docs.mapInArrow(hashed, "part int, ids binary, first binary, width binary, anchor binary, content binary")
             .repartitionById(parts, "part").mapInArrow(compared, SPAN + ", anchor long"))
 
 
-def six(values: np.ndarray) -> bytes:
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unsix(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return wide.view("<u8").ravel()
-
-
 def removable(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Spans to remove from one block of passages, by the suffix array of their text."""
     texts = utf8_values(passages.column("text").combine_chunks())
