@@ -24,7 +24,7 @@ from thermoflow.llm.common import id_and_text, runs_in_tasks, stored, utf8_value
 from thermoflow.llm.tokens import word_encoder
 
 # After how many rounds of pricing a plan is tried.
-PRICE_ROUNDS = (16, 64, 256)
+PRICE_ROUNDS = (4, 16, 64, 256)
 # How fast prices answer to demand served, and the share of its demand that a configuration serves at once.
 LEARNING_RATE, STEP = 3.0, 0.1
 TEXTS_AT_ONCE = 500
