@@ -161,7 +161,8 @@ def test_rare_speakers_are_known_among_many_short_lines(spark):
     rows += [(i, rare, ["user", "assistant"]) for i in (5, 6)]
     model = chat.learn_roles(spark.createDataFrame(rows, "id long, text string, line_roles array<string>"))
     assert model.turns(rare) == [("user", "a word, please."), ("assistant", "here it is.")]
-    assert len(model.emits) < 30
+    few = chat.learn_roles(spark.createDataFrame(rows, "id long, text string, line_roles array<string>"), markers=5)
+    assert len(few.emits) < 30 and few.turns(rare) == model.turns(rare)
 
 
 def test_few_markers_are_counted_apart(spark):

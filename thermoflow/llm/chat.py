@@ -27,7 +27,7 @@ STATES = 2 * len(ROLES)
 START = STATES
 # Words, brackets and signs that may name a speaker at the start of a line.
 MARKER = re.compile(r"\s*([#>*\[(<|]{0,4}\s?[A-Za-z]{1,16}\s?(?:[\])>|]{1,3}|:|\n|$)|[->*]{1,3}(?=\s))\s*")
-# Markers that are counted one by one: those that open the most turns.  The others are counted as one.
+# Markers that are counted one by one; the others are counted as one and tell nothing about a line.
 MARKERS = 10_000
 OTHER_MARKER = "marker ?"
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
@@ -77,19 +77,11 @@ class RoleModel:
             other[kind] = np.log(0.5 / total)
         return cls(np.log(moves / moves.sum(axis=1, keepdims=True)), emits, other)
 
-    def emission(self, name: str) -> np.ndarray | float:
-        """A feature's log probability in every state; an unknown marker is like those that were not counted apart."""
-        kind = name.partition(" ")[0]
-        known = self.emits.get(name)
-        if known is None and kind == "marker":
-            known = self.emits.get(OTHER_MARKER)
-        return self.other.get(kind, 0.0) if known is None else known
-
     def states(self, seen: list[tuple[str, ...]], before: int = START) -> list[int]:
         """The likeliest state of each line (Viterbi); after another part, whose last state is ``before``, a turn opens."""
         back, score = [], None
         for names in seen:
-            fit = sum(self.emission(n) for n in names)
+            fit = sum(self.emits.get(n, self.other.get(n.partition(" ")[0], 0.0)) for n in names)
             if score is None:
                 score = self.moves[before] + fit
                 if before != START:
@@ -135,10 +127,14 @@ class RoleModel:
 
 
 def with_few_markers(counts: DataFrame, markers: int) -> DataFrame:
-    """``counts`` (``state``, ``feature``, ``n``) with all but the ``markers`` that open the most turns counted as one."""
+    """``counts`` (``state``, ``feature``, ``n``) with all but ``markers`` markers counted as one.
+
+    Those that open the most turns stay apart, then the most frequent ones.
+    """
     opened = F.sum(F.when(F.col("state") % 2 == 0, F.col("n")).otherwise(0))
-    apart = counts.where(F.col("feature").startswith("marker ")).groupBy("feature").agg(opened.alias("opened")).where(
-        "opened > 0").orderBy(F.desc("opened"), "feature").limit(markers).select(F.col("feature").alias("apart"))
+    apart = counts.where(F.col("feature").startswith("marker ")).groupBy("feature").agg(
+        opened.alias("opened"), F.sum("n").alias("seen")).orderBy(F.desc("opened"), F.desc("seen"), "feature").limit(markers).select(
+        F.col("feature").alias("apart"))
     name = F.when(F.col("apart").isNull() & F.col("feature").startswith("marker "), OTHER_MARKER).otherwise(F.col("feature"))
     return counts.join(apart, F.col("feature") == F.col("apart"), "left").groupBy("state", name.alias("feature")).agg(
         F.sum("n").alias("n"))
