@@ -69,7 +69,7 @@ def test_fragments_join_in_any_order(tool):
     for _ in range(60):
         text = " ".join(pick.choices(WORDS, k=12))
         a, b, groups, links = plain_groups(tool, text)
-        sides = [[int(e) << ID_BITS | i for e, i in zip(ends, ids)] for ids, ends in zip((a, b), tool.ends(a, b, 0))]
+        sides = [[int(e) << ID_BITS | i for e, i in zip(ends, ids)] for ids, ends in ((a, tool.a_sizes[a].cumsum()), (b, tool.b_sizes[b].cumsum()))]
         cuts = sorted(pick.sample(range(1, len(text.encode())), 6))
         parts = [tool.fragment(*([x for x in side if low < x >> ID_BITS <= high] for side in sides))
                  for low, high in zip([0, *cuts], [*cuts, len(text.encode()) + 1])]
@@ -89,16 +89,15 @@ def test_words_start_where_both_tokenizers_break(tool):
     marks = " \n\t\r  　\x85\x1c.,aZ9é東😀'-▁\x00"
     for _ in range(400):
         text = "".join(pick.choices(marks, k=25))
-        words = alignment.words_of(b" " + text.encode())
-        found = tool.encoded(words)
+        found = [tool.encoded([w]) for w in alignment.words_of(text.encode())]
         if "▁" in text:
-            assert None in found
+            assert any(f is None for f in found)
             continue
-        assert [i for a, _ in found for i in a] == tool.a.encode(" " + text, add_special_tokens=False).ids
-        assert [i for _, b in found for i in b] == tool.b.encode(text)
+        assert [i for a, _, _, _ in found for i in a] == tool.a.encode(" " + text, add_special_tokens=False).ids
+        assert [i for _, _, b, _ in found for i in b] == tool.b.encode(text)
 
 
 def test_every_character_but_the_space_mark_is_given_back(tool):
     for start in range(0, 0x110000, 4096):
         text = "".join(chr(c) for c in range(start, start + 4096) if not 0xD800 <= c < 0xE000 and chr(c) != "▁")
-        assert not text or None not in tool.encoded([b" " + text.encode()])
+        assert not text or tool.encoded([text.encode()])

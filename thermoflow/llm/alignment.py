@@ -12,9 +12,11 @@ fragments (see :mod:`thermoflow.llm.fragments`) are joined in a tree.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,15 @@ from thermoflow.llm.common import id_and_text, runs_in_tasks, stored
 from thermoflow.llm.fragments import ID_BITS, PAIR_BITS, Fragment, GroupWriter, Run, at_cut
 
 # Both tokenizers begin a new token at a space before one of these bytes, unless a space precedes it.
-WORD_START = re.compile(rb"(?<=[^ ])(?= [\x21-\x7e\xc3-\xdf\xe4-\xed\xf0-\xf4])")
-REMEMBERED = 500_000
-WORDS_AT_ONCE = 20_000
+WORD_START = re.compile(rb"(?<=[^ ]) (?=[\x21-\x7e\xc3-\xdf\xe4-\xed\xf0-\xf4])")
+OTHER_SPACE = re.compile(rb" (?![\x21-\x7e\xc3-\xdf\xe4-\xed\xf0-\xf4])|^ ")
+REMEMBERED = 250_000
+WORDS_AT_ONCE, WORDS_JOINED = 8000, 32
+TEXTS_AT_ONCE = 100
 # Texts are cut into ranges of this size if there is a word's start this near on both sides.
 RANGE_BYTES, REACH = 1 << 16, 1 << 12
 # Text whose links are counted together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 # Neighbouring fragments that one row joins.
 JOINED = 16
 SPACE_MARK = "▁"
@@ -53,63 +57,69 @@ class Aligner(GroupWriter):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # Every core has a task of its own, so more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
         # Byte-level BPE writes printable bytes as themselves and the others, in order, as U+0100 and on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.a_bytes = {i: bytes(byte_of.get(c, 32) for c in t) for t, i in self.a.get_vocab().items()}
+        names = {i: t for t, i in self.a.get_vocab().items()}
+        self.a_bytes = [bytes(byte_of.get(c, 32) for c in names.get(i, "")) for i in range(max(names) + 1)]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(SPACE_MARK, " ").encode() for i in range(self.b.get_piece_size())]
-        super().__init__(max(len(self.b_bytes), *self.a_bytes) + 1)
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        super().__init__(max(len(self.a_bytes), len(self.b_bytes)))
         self.known: dict[bytes, tuple[bytes, bytes, int, int] | None] = {}
 
-    def encoded(self, words: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
-        """Ids of words that begin with a space; None where the tokens' bytes are not the word's."""
-        texts = [w.decode(errors="replace") for w in words]
-        first = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self.b.encode([t[1:] for t in texts], num_threads=1)
-        return [(a, b) if b"".join(map(self.a_bytes.__getitem__, a)) == w == b"".join(map(self.b_bytes.__getitem__, b)) else None
-                for w, a, b in zip(words, first, second)]
-
-    def ends(self, a: list[int], b: list[int], start: int) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(np.cumsum([len(size[i]) for i in ids], dtype=np.int64) + start for ids, size in ((a, self.a_bytes), (b, self.b_bytes)))
-
-    def learn(self, words: list[bytes]) -> None:
+    def encoded(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids and ends of both tokenizers' tokens over ``texts``, each with a space before it; None if bytes differ."""
+        strings = [t.decode(errors="replace") for t in texts]
+        first = self.a.encode_batch_fast([" " + t for t in strings], add_special_tokens=False)
+        sides = [list(chain.from_iterable(ids)) for ids in ((e.ids for e in first), self.b.encode(strings, num_threads=1))]
+        whole = b" ".join([b"", *texts])
+        if any(b"".join(map(size.__getitem__, ids)) != whole for ids, size in zip(sides, (self.a_bytes, self.b_bytes))):
+            return None
+        a, b = (np.array(ids, np.int64) for ids in sides)
+        return a, np.cumsum(self.a_sizes[a]), b, np.cumsum(self.b_sizes[b])
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Remember what :meth:`run` needs of each word."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        words = list({w for w in words if w not in self.known})
         for at in range(0, len(words), WORDS_AT_ONCE):
             part = words[at:at + WORDS_AT_ONCE]
-            found = self.encoded(part)
-            self.known.update((w, None) for w, ids in zip(part, found) if ids is None)
-            part, found = [w for w, ids in zip(part, found) if ids], [ids for ids in found if ids]
+            # Words are encoded some together, which is faster, and told apart by where they end.
+            found = self.encoded([b" ".join(part[i:i + WORDS_JOINED]) for i in range(0, len(part), WORDS_JOINED)])
+            if found is None:
+                self.known.update((w, None) for w in part if self.encoded([w]) is None)
+                part = [w for w in part if w not in self.known]
+                found = self.encoded(part)
             if not part:
                 continue
-            a, b = ([i for ids in found for i in ids[side]] for side in (0, 1))
-            names, links, count = self.aligned(*(x for ids, ends in zip((a, b), self.ends(a, b, 0)) for x in (np.array(ids, np.int64), ends)))
-            n_a, n_b = (np.array([len(ids[side]) for ids in found]) for side in (0, 1))
-            last = np.cumsum(n_a + n_b)
-            n_links = 8 * np.cumsum(count)[np.cumsum(n_a) - 1]
-            packed = links.tobytes()
-            for word, x, y, to, since, end, begin in zip(part, n_a.tolist(), n_b.tolist(), last.tolist(), [0, *last.tolist()],
-                                                         n_links.tolist(), [0, *n_links.tolist()]):
-                self.known[word] = b"".join(names[since:to]), packed[begin:end], x, y
+            names, links, count = self.aligned(*found)
+            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+            to_a, to_b = (np.searchsorted(e, ends, side="right") for e in (found[1], found[3]))
+            to, end = (to_a + to_b).tolist(), (8 * np.cumsum(count)[to_a - 1]).tolist()
+            packed, n_a, n_b = links.tobytes(), np.diff(to_a, prepend=0).tolist(), np.diff(to_b, prepend=0).tolist()
+            self.known.update(zip(part, zip([b"".join(names[i:j]) for i, j in zip([0, *to], to)],
+                                            [packed[i:j] for i, j in zip([0, *end], end)], n_a, n_b)))
 
     def run(self, words: list[bytes], end: int) -> Run | None:
         """The groups of whole words; None if a word can't be told from its tokens."""
-        missing = {w for w in words if w not in self.known}
-        if missing:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                missing = set(words)
-            self.learn(list(missing))
-        found = list(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words, repeat(())))
+        if () in found:
+            self.learn(words)
+            found = list(map(self.known.get, words))
         if None in found:
             return None
         groups, links, n_a, n_b = zip(*found)
         return Run(end, b"".join(groups), b"".join(links), sum(n_a), sum(n_b))
 
     def range_fragment(self, text: bytes, start: int, low: int, high: int) -> Fragment:
-        """The fragment of the tokens that end behind ``low`` and up to ``high``; ``text`` starts at ``start``."""
+        """The fragment of the tokens that end behind ``low`` and up to ``high``; the space before ``text`` is at ``start``."""
         found, whole, at = at_cut() if low == 0 else Fragment(), [], start
 
         def add_whole() -> None:
@@ -118,14 +128,14 @@ class Aligner(GroupWriter):
                 found, whole = self.joined(found, Fragment(runs=[self.run(whole, at)], tail=([], []))), []
 
         for word in words_of(text):
-            end = at + len(word)
+            end = at + 1 + len(word)
             if low <= at and end <= high:
                 whole.append(word)
             else:
                 add_whole()
-                ids = self.encoded([word])[0]
-                sides = [[e << ID_BITS | i for e, i in zip(ends.tolist(), side) if low < e <= high]
-                         for side, ends in zip(ids, self.ends(*ids, at))]
+                a, a_ends, b, b_ends = self.encoded([word])
+                sides = [[e << ID_BITS | i for e, i in zip((ends + at).tolist(), ids.tolist()) if low < e <= high]
+                         for ids, ends in ((a, a_ends), (b, b_ends))]
                 found = self.joined(found, self.fragment(*sides))
             at = end
         add_whole()
@@ -139,15 +149,17 @@ def aligner(a_path: str, b_path: str) -> Aligner:
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """``text``, which begins with a space, cut where words start."""
-    return WORD_START.split(text)
+    """``text`` cut at the spaces where words start."""
+    return WORD_START.split(text) if OTHER_SPACE.search(text) else text.split(b" ")
 
 
 def byte_ranges(text: bytes, size: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """Ranges of about ``size`` bytes: where the piece begins, the range's bounds, and the piece of whole words around it.
+    """Ranges of about ``size`` bytes: where the piece begins, the range's bounds, and the whole words around it.
 
-    No bound lies in a word too long to be read by both of its sides.
+    Places count from a space put before ``text``, which is left out of the
+    pieces like that before any other word.  No bound lies in a word too long to be read by both of its sides.
     """
+    text = b" " + text
     bounds = [(0, 0, 0)]
     for at in range(size, len(text), size):
         before = [m.start() for m in WORD_START.finditer(text, at - min(size, REACH), at)]
@@ -155,7 +167,7 @@ def byte_ranges(text: bytes, size: int) -> Iterator[tuple[int, int, int, bytes]]
         if before and after:
             bounds.append((before[-1], at, after.start()))
     for (start, low, _), (_, high, end) in zip(bounds, [*bounds[1:], (len(text),) * 3]):
-        yield start, low, high, text[start:end]
+        yield start, low, high, text[start + 1:end]
 
 
 def block(runs: list[tuple[int | None, int | None, Run]], fragments: list[dict], keep_groups: bool) -> pa.RecordBatch:
@@ -191,10 +203,13 @@ def aligned_blocks(pieces: DataFrame, paths: tuple[str, str], keep_groups: bool,
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool, runs, fragments, size = aligner(*paths), [], [], 0
-        for batch in batches:
-            for key, text, doc, at, start, low, high in zip(*(c.to_pylist() for c in batch.columns)):
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            rows = list(zip(*(c.to_pylist() for c in part.columns)))
+            words = [words_of(text) if text and doc is None else [] for _, text, doc, *_ in rows]
+            tool.learn(chain.from_iterable(words))
+            for (key, text, doc, at, start, low, high), own in zip(rows, words):
                 if doc is None:
-                    runs.append((key, None, (text and tool.run(words_of(b" " + text), len(text) + 1)) or Run(0, b"", b"", 0, 0)))
+                    runs.append((key, None, (own and tool.run(own, len(text) + 1)) or Run(0, b"", b"", 0, 0)))
                 else:
                     found = tool.range_fragment(text, start, low, high)
                     runs += [(key, doc, r) for r in found.runs]
@@ -226,7 +241,7 @@ def text_ranges(texts: DataFrame) -> DataFrame:
                 rows = [(key, None, None, None, None, None, None)]
                 if SPACE_MARK not in text.decode(errors="replace") and text.decode(errors="ignore").encode() == text:
                     rows = [(key, piece, doc, at, start, low, high)
-                            for at, (start, low, high, piece) in enumerate(byte_ranges(b" " + text, RANGE_BYTES))]
+                            for at, (start, low, high, piece) in enumerate(byte_ranges(text, RANGE_BYTES))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     ranges = texts.select("id", "text", F.monotonically_increasing_id().alias("doc")).mapInArrow(
