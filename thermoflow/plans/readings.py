@@ -101,7 +101,8 @@ def station_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station job in batch: fails if any record is malformed, hot or cold."""
-    hot = hot_readings(spark, tables_dir, keep=[], on_error="fail")
+    # The coordinates name the record in the error.
+    hot = hot_readings(spark, tables_dir, keep=["partition_id", "msg_offset"], on_error="fail")
     return TT.summaries_from_totals(TT.station_totals(hot))
 
 
