@@ -31,7 +31,7 @@ from thermoflow.llm.suffixes import eight_bytes, suffix_buckets
 ANCHOR = 16
 BYTES_AT_ONCE = 1 << 21
 # Text whose equal stretches are settled before anything is shuffled.
-HASHED_AT_ONCE = 1 << 23
+HASHED_AT_ONCE = 1 << 22
 # Passages whose suffixes are sorted together.
 TEXT_AT_ONCE = 1 << 21
 # Anchors with more differing stretches than this have each string placed by its own hash.
