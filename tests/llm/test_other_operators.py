@@ -44,7 +44,7 @@ def test_vectors_link_as_in_brute_force(spark, monkeypatch, group):
 
 def test_vectors_belong_to_every_direction_above_the_threshold():
     code = caps.ProductCode(16, codewords=64, caps=60)
-    vectors = caps.unit_vectors([v.tobytes() for v in np.random.default_rng(5).standard_normal((40, 16))])
+    vectors = caps.unit_vectors(np.random.default_rng(5).standard_normal((40, 16)))
     left, right = ((vectors @ code.rotation)[:, a:b] @ w.T for a, b, w in zip(code.cuts, code.cuts[1:], code.words))
     above = (left[:, :, None] + right[:, None, :] >= code.least).reshape(len(vectors), -1)
     row, cap = code.directions(vectors)
@@ -53,6 +53,21 @@ def test_vectors_belong_to_every_direction_above_the_threshold():
     assert all(sorted(cap[row == i]) == np.flatnonzero(above[i]).tolist() for i in many)
 
 
+@pytest.mark.parametrize("size", [2, 16, 384])
+def test_rounded_vectors_never_hide_a_link(size):
+    pick = np.random.default_rng(size)
+    one = caps.unit_vectors(pick.standard_normal((300, size)))
+    aside = pick.standard_normal((300, size))
+    aside = caps.unit_vectors(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    other = 0.98 * one + (1 - 0.98 ** 2) ** 0.5 * aside
+    vectors = np.concatenate([one, other])
+    cosines = vectors @ vectors.T
+    possible = caps.may_link(caps.rounded(vectors), 0.98 - 1e-12)
+    np.fill_diagonal(cosines, 0)
+    assert possible[cosines >= 0.98 - 1e-12].all() and possible[np.arange(300), np.arange(300, 600)].all()
+    assert not possible[cosines < 0.94].any()
+
+
 @pytest.mark.parametrize("archive_bytes", [warc.ARCHIVE_BYTES, 500])
 def test_archives_give_back_every_page(spark, archive_bytes):
     page, large = "<p>" + "page " * 300, random.Random(1).randbytes(9_000_000).hex()
