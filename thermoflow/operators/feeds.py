@@ -40,9 +40,10 @@ def plain_line(station: Column, temperature: Column, humidity: Column) -> Column
 def in_time_order(records: DataFrame) -> DataFrame:
     """Number all records from 0 as ``new_offset``, by create time, topic, partition and offset.
 
-    Records are ordered within each second; counts per second give where it starts.
+    Records are ordered within each second; counts per second, summed up day by
+    day, give where it starts.
     """
     order = ["msg_ts", "topic", *PLACE]
     second = F.floor(F.unix_micros("msg_ts") / 1_000_000)
-    numbered = with_running(records, [], order, second, sums={"_number": F.lit(1).cast("long")})
+    numbered = with_running(records, [], order, second, sums={"_number": F.lit(1).cast("long")}, block=86_400)
     return numbered.select((F.col("_number") - 1).alias("new_offset"), *records.columns)

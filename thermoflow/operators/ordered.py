@@ -37,12 +37,14 @@ def offset_bucket(offset: str = "msg_offset", width: int = OFFSET_BLOCK) -> Colu
 
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
                  sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
-                 inclusive: bool = True) -> DataFrame:
+                 inclusive: bool = True, block: int | None = None) -> DataFrame:
     """Add running sums and maxima per key along ``order``.
 
     ``sums`` and ``maxes`` map output names to value columns.  With
     ``inclusive=False`` the current row is excluded (a strict prefix), and the
-    first row of a key gets null.
+    first row of a key gets null.  A key's bucket summaries meet in one task;
+    where they are too many for that, ``block`` of them at a time are summed up
+    in the same way first.
     """
     sums, maxes = sums or {}, maxes or {}
     keys = list(keys)
@@ -54,10 +56,16 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     per_bucket = b.groupBy(*keys, "_bucket").agg(
         *[F.sum(c).alias(f"_b_{n}") for n, c in sums.items()],
         *[F.max(c).alias(f"_b_{n}") for n, c in maxes.items()])
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select(*keys, "_bucket",
-                              *[F.sum(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in sums],
-                              *[F.max(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in maxes])
+    if block:
+        prior = with_running(per_bucket.withColumnRenamed("_bucket", "_own"), keys, ["_own"], F.floor(F.col("_own") / block),
+                             {f"_p_{n}": F.col(f"_b_{n}") for n in sums}, {f"_p_{n}": F.col(f"_b_{n}") for n in maxes},
+                             inclusive=False)
+        prior = prior.select(*keys, F.col("_own").alias("_bucket"), *[f"_p_{n}" for n in (*sums, *maxes)])
+    else:
+        wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        prior = per_bucket.select(*keys, "_bucket",
+                                  *[F.sum(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in sums],
+                                  *[F.max(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in maxes])
     joined = within.join(prior, [*keys, "_bucket"], "left")
     out = [F.col(c) for c in df.columns]
     for n in sums:
