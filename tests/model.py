@@ -140,3 +140,11 @@ def parse_reading_json(raw):
         else:
             return "bad_number"
     return station, values[0], values[1]
+
+
+def same_sentences(found, means):
+    """Check sentences by station against means; only where rounding could go either way may they differ."""
+    assert found.keys() == means.keys()
+    for station, (t, h) in means.items():
+        if not near_boundary(t) and not near_boundary(h):
+            assert found[station] == sentence(station, t, h)

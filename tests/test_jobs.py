@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tests import model
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.plans import incremental, readings, sources, streams
@@ -35,24 +36,24 @@ def test_incremental_merge_equals_batch_totals(spark, sf001):
                  totals_dict(readings.station_totals(spark, sf001)))
 
 
+def same_report(report, hot):
+    means = TT.station_means(TT.station_totals(hot, exact=True)).collect()
+    model.same_sentences(as_dict(report, "key", "value"), {r.station: (r.mean_temperature, r.mean_humidity) for r in means})
+
+
 def test_stream_reports_equal_batch(spark, sf001):
-    batch = as_dict(readings.hot_station_report_exact(spark, sf001), "key", "value")
     for job in (streams.station_averages_stream_lenient, streams.publish_station_summaries):
-        got = as_dict(job(spark, sf001), "key", "value")
-        assert got.keys() == batch.keys()
-        assert sum(got[k] != batch[k] for k in got) <= 2
+        same_report(job(spark, sf001), readings.hot_readings(spark, sf001))
     close_totals(totals_dict(streams.station_totals_stream(spark, sf001)),
                  totals_dict(readings.station_totals(spark, sf001)))
 
 
 def test_json_and_archive_streams_equal_batch(spark, sf001):
-    assert as_dict(streams.json_feed_stream_report(spark, sf001), "key", "value").keys() == \
-        as_dict(sources.json_feed_station_report(spark, sf001), "key", "value").keys()
+    json_hot = sources.json_hot_readings(spark, sf001)
+    same_report(streams.json_feed_stream_report(spark, sf001), json_hot)
+    same_report(sources.json_feed_station_report(spark, sf001), json_hot)
     archive = R.hot_fahrenheit(R.parse_readings(tables.archive_lines(spark, sf001), "line_text", keep=[]))
-    batch = as_dict(TT.summaries_from_totals(TT.station_totals(archive, exact=True)), "key", "value")
-    got = as_dict(streams.archive_files_stream_report(spark, sf001), "key", "value")
-    assert got.keys() == batch.keys()
-    assert sum(got[k] != batch[k] for k in got) <= 2
+    same_report(streams.archive_files_stream_report(spark, sf001), archive)
 
 
 def test_strict_stream_fails_on_malformed(spark, sf001):

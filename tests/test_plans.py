@@ -9,7 +9,7 @@ def plan_text(df):
 
 
 def test_report_plan_has_one_exchange_and_pruned_scan(spark, sf001):
-    plan = plan_text(P.lenient_summaries(spark, sf001))
+    plan = plan_text(P.station_summaries(spark, sf001))
     assert plan.count("Exchange hashpartitioning(station") == 1
     assert plan.count("Exchange") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

@@ -86,3 +86,25 @@ def to_fahrenheit(readings: DataFrame, column: str = "temperature") -> DataFrame
 def hot_fahrenheit(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Hot readings in Fahrenheit: the threshold is tested in Celsius, before conversion."""
     return to_fahrenheit(filter_hot(readings, threshold))
+
+
+def hot_or_malformed(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """All that a report and its quarantine need, from one parse of the lines.
+
+    Hot readings in Fahrenheit have a null ``reason`` and null in the columns
+    ``keep``, which malformed lines fill; cold readings are left out.
+    """
+    parsed = with_line_fields(df, line, prefix=_P)
+    celsius, reason = F.col(f"{_P}temperature"), F.col(f"{_P}reason")
+    malformed = reason.isNotNull()
+    return select_where(parsed, malformed | is_hot(celsius), [
+        F.col(f"{_P}station").alias("station"), celsius_to_fahrenheit(celsius).alias("temperature"),
+        F.col(f"{_P}humidity").alias("humidity"), reason.alias("reason"),
+        *[F.when(malformed, F.col(c)).alias(c) for c in keep]])
+
+
+def split_report_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hot readings and the quarantine that :func:`hot_or_malformed` put in one table."""
+    reading = ["station", "temperature", "humidity"]
+    kept = [c for c in rows.columns if c not in (*reading, "reason")]
+    return rows.where("reason is null").select(reading), rows.where("reason is not null").select(*kept, "reason")

@@ -13,10 +13,11 @@ from thermoflow.functions.text import decode_utf8
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.sources import tables
-from thermoflow.sources.store import write_outputs
+from thermoflow.sources.store import stored, write_outputs
 from thermoflow.sources.topics import decode_records
 
 COORDS = ["partition_id", "msg_offset"]
+RAW_RECORD = ["topic", *COORDS, "msg_value"]
 
 
 def weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,11 +53,21 @@ def parse_weather_lines_strict(spark: SparkSession, tables_dir: str) -> DataFram
     return parsed_readings(spark, tables_dir, on_error="fail")
 
 
+def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line topic with its raw bytes and, as ``value``, their text."""
+    topic = tables.readings_topic(spark, tables_dir)
+    return topic.withColumn("value", F.make_valid_utf8(F.col("msg_value").cast("string")))
+
+
 def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed records of the line topic with raw bytes and the first failing check."""
-    topic = tables.readings_topic(spark, tables_dir)
-    with_line = topic.withColumn("value", F.make_valid_utf8(F.col("msg_value").cast("string")))
-    return R.quarantine(with_line, "value", keep=["topic", "partition_id", "msg_offset", "msg_value"])
+    return R.quarantine(topic_lines(spark, tables_dir), "value", keep=RAW_RECORD)
+
+
+def hot_and_quarantined(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Hot readings and malformed records of the line topic, which is read and parsed once and stored in between."""
+    rows = R.hot_or_malformed(topic_lines(spark, tables_dir), "value", keep=RAW_RECORD)
+    return R.split_report_rows(stored(rows, "hot-or-malformed"))
 
 
 def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,9 +117,11 @@ def hot_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.summaries_from_totals(TT.station_totals(hot))
 
 
-def lenient_summaries(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame:
-    """Summary sentences over the well-formed records (malformed ones left out)."""
-    return TT.summaries_from_totals(TT.station_totals(hot_readings(spark, tables_dir, keep=[]), exact=exact))
+def report_with_quarantine(spark: SparkSession, tables_dir: str, name: str, exact: bool = False) -> DataFrame:
+    hot, malformed = hot_and_quarantined(spark, tables_dir)
+    return write_outputs(spark, name, {
+        "summaries": TT.summaries_from_totals(TT.station_totals(hot, exact=exact)),
+        "quarantine": malformed}, "summaries")
 
 
 def hot_station_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,16 +130,12 @@ def hot_station_report_lenient(spark: SparkSession, tables_dir: str) -> DataFram
     Writes the summaries keyed by station and the quarantine (with reasons)
     to a fresh folder and returns the stored summaries.
     """
-    return write_outputs(spark, "report-lenient", {
-        "summaries": lenient_summaries(spark, tables_dir),
-        "quarantine": quarantined_records(spark, tables_dir)}, "summaries")
+    return report_with_quarantine(spark, tables_dir, "report-lenient")
 
 
 def hot_station_report_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient report over exact, order-independent totals, with its quarantine written."""
-    return write_outputs(spark, "report-exact", {
-        "summaries": lenient_summaries(spark, tables_dir, exact=True),
-        "quarantine": quarantined_records(spark, tables_dir)}, "summaries")
+    return report_with_quarantine(spark, tables_dir, "report-exact", exact=True)
 
 
 def station_means_all_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

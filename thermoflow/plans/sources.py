@@ -12,12 +12,13 @@ from thermoflow.operators import codecs as C
 from thermoflow.operators import quality as Q
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
-from thermoflow.plans.readings import hot_readings
+from thermoflow.plans.readings import hot_and_quarantined, hot_readings
 from thermoflow.sources import tables
 from thermoflow.session import new_work_dir
-from thermoflow.sources.store import write_outputs
+from thermoflow.sources.store import stored, write_outputs
 
 COORDS = ["partition_id", "msg_offset"]
+ARCHIVED_LINE = ["file_path", "line_no", "line_text"]
 
 
 # --- JSON reading topic -------------------------------------------------------
@@ -103,7 +104,7 @@ def parse_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed archive lines (headers, empty lines, bad numbers) with reason."""
     return R.quarantine(tables.archive_lines(spark, tables_dir), "line_text",
-                        keep=["file_path", "line_no", "line_text"])
+                        keep=ARCHIVED_LINE)
 
 
 def archive_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,13 +134,12 @@ def archive_backfill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Malformed archive lines and topic records are written to two quarantine tables.
     """
-    from thermoflow.plans.readings import quarantined_records
-
-    hot = archive_hot_readings(spark, tables_dir).unionByName(hot_readings(spark, tables_dir, keep=[]))
+    archive = R.hot_or_malformed(tables.archive_lines(spark, tables_dir), "line_text", keep=ARCHIVED_LINE)
+    archive_hot, archive_malformed = R.split_report_rows(stored(archive, "archive-hot-or-malformed"))
+    topic_hot, topic_malformed = hot_and_quarantined(spark, tables_dir)
     return write_outputs(spark, "backfill-report", {
-        "summaries": TT.summaries_from_totals(TT.station_totals(hot)),
-        "archive_quarantine": archive_quarantine(spark, tables_dir),
-        "topic_quarantine": quarantined_records(spark, tables_dir)}, "summaries")
+        "summaries": TT.summaries_from_totals(TT.station_totals(archive_hot.unionByName(topic_hot))),
+        "archive_quarantine": archive_malformed, "topic_quarantine": topic_malformed}, "summaries")
 
 
 def all_sources_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
