@@ -13,7 +13,8 @@ from thermoflow.llm.common import ASCII_LOWER
 REMEMBERED = 1_200_000
 WORDS_AT_ONCE = 1000
 # A full stop or comma between a word and a space is always a piece of its own.
-CLOSING_MARK = re.compile(rb"(?<=[a-z])[.,](?= )")
+# The mark stands first in the pattern, so that the search skips to the next one.
+CLOSING_MARK = re.compile(rb"[.,](?<=[a-z][.,])(?= )")
 
 
 class WordEncoder:
@@ -56,7 +57,7 @@ class WordEncoder:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        self._learn(list({w for words in cut for w in words if w not in known}))
+        self._learn(list(set().union(*cut).difference(known)))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in cut]
 
 
