@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.rows import select_where
 from thermoflow.functions.text import decode_utf8
 from thermoflow.operators import changelog, feeds, identity
+from thermoflow.operators.batches import batched_readings
 from thermoflow.operators import codecs as C
 from thermoflow.operators import readings as R
 from thermoflow.operators.quality import utc_day
@@ -29,7 +30,7 @@ def _classified_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.classify_reading_json(tables.json_topic(spark, tables_dir))
 
 
-def _archive_day() -> Column:
+def archive_day() -> Column:
     """The day that names a collector file's folder, null when it is no date."""
     return F.regexp_extract("file_path", r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
 
@@ -65,7 +66,7 @@ def all_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     at_time = (F.col("partition_id").cast("string"), F.col("msg_offset"), utc_day(F.col("msg_ts")))
     sources = [(tables.READINGS_TOPIC, _classified_lines(spark, tables_dir), at_time),
                (tables.JSON_TOPIC, _classified_json(spark, tables_dir), at_time),
-               (tables.ARCHIVE, archive, (F.col("file_path"), F.col("line_no"), _archive_day()))]
+               (tables.ARCHIVE, archive, (F.col("file_path"), F.col("line_no"), archive_day()))]
     first, *others = [rows.select(
         F.lit(name).alias("source"), origin.alias("origin"), position.alias("position"), day.alias("day"),
         "station", "temperature", "humidity", "reason") for name, rows, (origin, position, day) in sources]
@@ -94,7 +95,7 @@ def state_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     """Per station and day, what the stored totals gained against the hot readings of the archive."""
     valid = C.import_totals_json(tables.changelog_topic(spark, tables_dir), keep=["partition_id", "msg_offset", "msg_ts"])
     hot = R.hot_fahrenheit(archive_readings(tables.archive_lines(spark, tables_dir)))
-    archived = (hot.select("station", _archive_day().alias("day"), "temperature").where("day IS NOT NULL")
+    archived = (hot.select("station", archive_day().alias("day"), "temperature").where("day IS NOT NULL")
                 .groupBy("station", "day").agg(F.count(F.lit(1)).alias("count"), F.sum("temperature").alias("temperatures")))
     return changelog.reconcile_days(changelog.daily_growth(valid), archived)
 
@@ -104,3 +105,14 @@ def station_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok, columns = F.col("reason").isNull(), ["station", "msg_key"]
     return identity.station_identities(select_where(_classified_lines(spark, tables_dir), ok, columns).unionByName(
         select_where(_classified_json(spark, tables_dir), ok, columns)))
+
+
+def batched_reading_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that devices sent behind others in one line, which the reports do not count, as records of their own."""
+    topic = tables.readings_topic(spark, tables_dir).select(
+        F.lit(tables.READINGS_TOPIC).alias("source"), F.col("partition_id").cast("string").alias("origin"),
+        F.col("msg_offset").alias("position"), decode_utf8(F.col("msg_value")).alias("line"))
+    archive = tables.archive_lines(spark, tables_dir).select(
+        F.lit(tables.ARCHIVE).alias("source"), F.col("file_path").alias("origin"), F.col("line_no").alias("position"),
+        F.col("line_text").alias("line"))
+    return batched_readings(topic.unionByName(archive), "line", ["source", "origin", "position"])

@@ -12,8 +12,9 @@ from thermoflow.operators import codecs as C
 from thermoflow.operators import quality as Q
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
-from thermoflow.plans.readings import hot_and_quarantined, hot_readings
+from thermoflow.plans.readings import hot_and_quarantined, hot_readings, topic_lines
 from thermoflow.sources import tables
+from thermoflow.sources.archive import archive_records, archived_days
 from thermoflow.session import new_work_dir
 from thermoflow.sources.store import stored, write_outputs
 
@@ -125,6 +126,13 @@ def replay_archive_as_records(spark: SparkSession, tables_dir: str) -> DataFrame
         "quarantine": archive_quarantine(spark, tables_dir)}, "records")
 
 
+def topic_archive_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Archive the line topic under ``root`` as text files by day and partition, and return their lines."""
+    root = root or new_work_dir(spark, "topic-archive")
+    archive_records(topic_lines(spark, tables_dir), root)
+    return archived_days(spark, root)
+
+
 def archive_hot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hot_fahrenheit(R.parse_readings(tables.archive_lines(spark, tables_dir), "line_text", keep=[]))
 
