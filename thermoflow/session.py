@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="thermoflow-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
