@@ -15,6 +15,7 @@ from thermoflow.operators import changelog, codecs, models, totals
 from thermoflow.plans import incremental, streams
 from thermoflow.schemas import TOPIC_TABLE
 from thermoflow.session import new_work_dir
+from thermoflow.sources.landing import land_topic_round, offset_rounds
 from thermoflow.streaming import reports
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -84,6 +85,13 @@ def test_a_store_opened_again_goes_on_after_a_failed_run(spark):
     assert found.version == 3 and {r.station: r["count"] for r in found.totals().collect()} == {"s0": 4, "s1": 4}
 
 
+def test_landing_a_round_does_not_reorder_the_topic(spark, tmp_path):
+    topic = records(spark, [(0, o, "north,40,50", NOON) for o in (1, 0, 2, 5, 3, 4)]).coalesce(1)
+    for r, part in enumerate(offset_rounds(topic, 2)):
+        landed = spark.read.parquet(land_topic_round(part, str(tmp_path), r, topic.columns))
+        assert [x.msg_offset for x in landed.collect()] == [[1, 0, 2], [5, 3, 4]][r]
+
+
 def test_only_records_behind_the_watermark_are_late(spark, tmp_path):
     """Partition 1 lags partition 0 by hours within a round, which is not late; one record of the last round is."""
     hour = dt.timedelta(hours=1)
