@@ -238,8 +238,13 @@ def pack(pieces: DataFrame, capacity: int = 4096, rounds: tuple[int, ...] = PRIC
     columns = np.array([plan.length, plan.first, plan.per, plan.sequence, plan.offset], np.int64)
     shared = pieces.sparkSession.sparkContext.broadcast(columns[:, np.lexsort((columns[1], columns[0]))])
 
+    with_ids = "ids" in pieces.columns
+
     @runs_in_tasks
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if with_ids:
+            # Rows with ids are large; the words remembered for encoding, which is done, make room for them.
+            word_encoder.cache_clear()
         length, first, per, sequence, offset = shared.value
         for batch in batches:
             size, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
