@@ -289,6 +289,7 @@ def counted_runs(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
     @runs_in_tasks
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # all is encoded, so the words remembered for it make room for the blocks
         for batch in batches:
             for row in range(batch.num_rows):
                 links, runs, n, best = (batch.column(c).slice(row, 1) for c in ("links", "runs", "n", "best"))
