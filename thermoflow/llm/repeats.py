@@ -3,7 +3,7 @@
 Every string of ``length`` bytes that also starts in a document with a smaller
 id is cut out.  Three steps keep the shuffled data well below the text:
 
-1. Each string of that length has an anchor, the 16 bytes in it with the least
+1. Each string of that length has an anchor, the 20 bytes in it with the least
    hash, so copies share it.  Neighbouring strings with one anchor form a
    stretch, and only two hashes per stretch are shuffled, by anchor.  Equal
    stretches are settled at once; anchors found in one document only are done.
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from thermoflow.llm.common import id_and_text, runs_in_tasks, stored, utf8_values, widened, without
 from thermoflow.llm.suffixes import eight_bytes, suffix_buckets
 
-ANCHOR = 16
+# Shorter anchors stand in many unrelated contexts of a large corpus, all of which would be compared.
+ANCHOR = 20
 BYTES_AT_ONCE = 1 << 21
 # Text whose equal stretches are settled before anything is shuffled.
 HASHED_AT_ONCE = 1 << 22
-# Passages whose suffixes are sorted together.
-TEXT_AT_ONCE = 1 << 21
+# Passages whose suffixes are sorted together; small enough for a processor's cache.
+TEXT_AT_ONCE = 1 << 19
 # Anchors with more differing stretches than this have each string placed by its own hash.
 CROWDED = 2000
 SPAN = "id long, start long, end long"
@@ -41,15 +42,18 @@ SPAN = "id long, start long, end long"
 
 def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of ``length``-byte strings with a common anchor: first and last start, and the anchor's hash."""
-    ahead = eight_bytes(text + bytes(8))
-    mixed = ahead[:-8].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= (ahead[8:].astype(np.uint64) + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    ahead = eight_bytes(text + bytes(ANCHOR)).astype(np.uint64)
+    size, wide = len(text), min(ANCHOR, length)
+    mixed = ahead[:size] * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= (ahead[8:8 + size] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed ^= mixed >> np.uint64(31)
+    mixed = (mixed ^ ahead[wide - 8:wide - 8 + size]) * np.uint64(0x9FB21C651E98DF25)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
     # The least hash of the anchors within each string; the position in the low bits picks the first.
     least = mixed & ~np.uint64((1 << 24) - 1) | np.arange(len(mixed), dtype=np.uint64)
-    places, width = length - ANCHOR + 1, 1
+    places, width = length - wide + 1, 1
     while 2 * width <= places:
         least = np.minimum(least[:-width], least[width:])
         width *= 2

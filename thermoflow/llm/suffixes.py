@@ -1,10 +1,9 @@
-"""Suffix order of a block of text by a difference cover.
+"""Suffix order of a block of text by prefix doubling.
 
-Positions whose remainder lies in the cover are ranked first.  Any two
-positions then have a common distance, shorter than the period, at which both
-meet a ranked position, so suffixes that agree on their first bytes are put in
-order by two known ranks however long they agree.  Suffixes are sorted one
-bucket of leading bytes at a time; only the ranks are held for the whole block.
+Positions are ranked by their first eight bytes.  Two ranks, of a position and
+of the one where its ranked bytes end, then rank twice as many bytes, until the
+wanted depth is reached.  Only positions that the wanted suffixes lead to are
+ranked, and the last order is made one bucket of suffixes at a time.
 """
 
 from __future__ import annotations
@@ -13,69 +12,53 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Every difference modulo 13 occurs between two of these.
-PERIOD, COVER = 13, (0, 1, 3, 9)
+WORD = 8
 BUCKET = 1 << 20
 
-# MEET[a][b]: distance from positions of remainders a and b to where both are in the cover.
-MEET = [[next(d for d in range(PERIOD) if (a + d) % PERIOD in COVER and (b + d) % PERIOD in COVER)
-         for b in range(PERIOD)] for a in range(PERIOD)]
-
 
 def eight_bytes(text: bytes) -> np.ndarray:
     """The eight bytes from every position on as one number, ordered like the bytes (zeros past the end)."""
     return np.ndarray((len(text),), ">u8", text + bytes(8), 0, (1,))
 
 
-def cover_ranks(text: bytes, depth: int) -> np.ndarray:
-    """Ranks, at the cover's positions, of the next ``depth`` bytes or more (zero elsewhere)."""
-    size = len(text)
-    at = np.flatnonzero(np.isin(np.arange(size) % PERIOD, COVER))
-    ranks = np.zeros(size + 2 * depth + 2 * PERIOD, np.int64)
-    ahead = eight_bytes(text + bytes(PERIOD))
-    first, second = ahead[at].astype(np.uint64), ahead[at + PERIOD - 8].astype(np.uint64)
-    order = np.lexsort((second, first))
-    new = (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)
-    ranks[at[order]] = np.concatenate([[1], 1 + np.cumsum(new)])[:len(at)]
-    known = PERIOD
-    while known < depth:
-        ranks[at] = np.unique(ranks[at] << 32 | ranks[at + known], return_inverse=True)[1] + 1
-        known *= 2
-    return ranks
+def doubled(depth: int) -> list[tuple[int, int, set[int]]]:
+    """Steps from eight bytes to ``depth``: bytes ranked, distance of the second rank, and where ranks are needed.
+
+    The last are distances from the wanted suffixes.
+    """
+    steps, width, needed = [], depth, {0}
+    while width > WORD:
+        half = max(WORD, -(-width // 2))
+        steps.append((width, width - half, needed))
+        needed = needed | {at + width - half for at in needed}
+        width = half
+    return [(width, 0, needed), *reversed(steps)]
 
 
 def suffix_buckets(text: bytes, starts: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """``starts`` in the order of the ``depth`` bytes that follow them, one bucket after another.
+    """``starts`` in the order of the ``depth`` bytes (over eight) that follow them, one bucket after another.
 
     Starts with equal following bytes are neighbours within one bucket.
     """
-    ranks, ahead = cover_ranks(text, depth), eight_bytes(text + bytes(PERIOD))
-    lead = (ahead[starts] >> 48).astype(np.int64)
-    filled = np.cumsum(np.bincount(lead, minlength=1 << 16))
-    bucket = ((filled - 1) // BUCKET)[lead]
-    for number in np.unique(bucket):
+    size = len(text) + depth
+    ahead, ranks = eight_bytes(text + bytes(depth)), np.zeros(0, np.uint32)
+
+    def keys(at: np.ndarray, distance: int) -> np.ndarray:
+        return ranks[at].astype(np.uint64) << np.uint64(32) | ranks[at + distance] if distance else ahead[at].astype(np.uint64)
+
+    *steps, (_, last, _) = doubled(depth)
+    for _, distance, needed in steps:
+        marked = np.zeros(size, bool)
+        for offset in needed:
+            marked[starts + offset] = True
+        at = np.flatnonzero(marked)
+        key = keys(at, distance)
+        order = np.argsort(key)
+        key = key[order]
+        ranks = np.zeros(size, np.uint32)
+        ranks[at[order]] = np.cumsum(np.concatenate([[True], key[1:] != key[:-1]]))
+    lead = ranks[starts]
+    bucket = ((np.cumsum(np.bincount(lead)) - 1) // BUCKET)[lead]
+    for number in range(bucket.max(initial=-1) + 1):
         own = starts[bucket == number]
-        first, second = ahead[own].astype(np.uint64), ahead[own + PERIOD - 8].astype(np.uint64)
-        order = np.lexsort((second, first))
-        own = own[order]
-        new = np.concatenate([[True], (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)])
-        tie = np.cumsum(new)
-        long = np.flatnonzero(np.bincount(tie)[tie] > 1)
-        own[long] = settled(own[long], tie[long], ranks)
-        yield own
-
-
-def settled(starts: np.ndarray, tie: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Order the starts of each tie (suffixes with equal first bytes, ties ascending) by cover ranks.
-
-    A start's place is the number of starts below it, summed over the starts
-    of each remainder; those are comparable at one common distance.
-    """
-    remainders = [np.flatnonzero(starts % PERIOD == r) for r in range(PERIOD)]
-    below = np.zeros(len(starts), np.int64)
-    for a, mine in enumerate(remainders):
-        for b, other in enumerate(remainders):
-            if len(mine) and len(other):
-                keys = np.sort(tie[other] << 32 | ranks[starts[other] + MEET[a][b]])
-                below[mine] += np.searchsorted(keys, tie[mine] << 32 | ranks[starts[mine] + MEET[a][b]])
-    return starts[np.lexsort((below, tie))]
+        yield own[np.argsort(keys(own, last))]
