@@ -16,6 +16,7 @@ from thermoflow.plans import incremental, streams
 from thermoflow.schemas import TOPIC_TABLE
 from thermoflow.session import new_work_dir
 from thermoflow.sources.landing import land_topic_round, offset_rounds
+from thermoflow.sources.topics import decode_records
 from thermoflow.streaming import reports
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -92,6 +93,22 @@ def test_landing_a_round_does_not_reorder_the_topic(spark, tmp_path):
         assert [x.msg_offset for x in landed.collect()] == [[1, 0, 2], [5, 3, 4]][r]
 
 
+def offset_checks(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("msg_offset")
+
+
+def test_unread_records_are_those_after_the_positions(spark, monkeypatch):
+    topic = records(spark, [(p, o, "north,40,50", NOON) for p in range(41) for o in range(4)])
+    store = incremental.TotalsStore(spark, new_work_dir(spark, "unread-test"))
+    store.commit(store.totals(), spark.createDataFrame([("weather-data", p, 1) for p in range(40)], incremental.POSITIONS_SCHEMA))
+    read = []
+    monkeypatch.setattr(incremental, "decode_records", lambda fresh: read.append(fresh) or decode_records(fresh))
+    incremental.run_increment(store, topic)
+    assert offset_checks(read[0]) < 40
+    assert {(x.partition_id, x.msg_offset) for x in read[0].collect()} == {
+        (p, o) for p in range(41) for o in range(4) if o > 1 or p == 40}
+
+
 def test_only_records_behind_the_watermark_are_late(spark, tmp_path):
     """Partition 1 lags partition 0 by hours within a round, which is not late; one record of the last round is."""
     hour = dt.timedelta(hours=1)

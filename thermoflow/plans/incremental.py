@@ -19,14 +19,12 @@ from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.session import new_work_dir
 from thermoflow.sources import tables
-from thermoflow.sources.landing import offsets_between
 from thermoflow.sources.topics import decode_records
 
 POSITIONS_SCHEMA = "topic string, partition_id int, position long"
 TOTALS_SCHEMA = "station string, count long, temperatures double, humidities double"
 
 COMMITS_SCHEMA = "version long, folder string"
-LAST_OFFSET = 2**63 - 1
 
 
 class TotalsStore:
@@ -64,19 +62,29 @@ class TotalsStore:
         self.version, self.folder = version, folder
 
 
+def unread(topic: DataFrame, positions: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """The records after ``positions`` and up to ``limits``, if given.
+
+    Both have one row per topic partition and are joined by broadcast, so the
+    work for one record does not grow with the number of partitions.
+    """
+    keys = ["topic", "partition_id"]
+    fresh = (topic.join(F.broadcast(positions), keys, "left")
+             .where(F.col("position").isNull() | (F.col("msg_offset") > F.col("position"))))
+    if limits is not None:
+        fresh = fresh.join(F.broadcast(limits), keys).where(F.col("msg_offset") <= F.col("upto"))
+    return fresh.select(*topic.columns)
+
+
 def run_increment(store: TotalsStore, topic: DataFrame, limits: DataFrame | None = None) -> None:
     """Fold the records after the stored positions (and up to ``limits``, if given) into the store.
 
     ``limits`` holds ``topic, partition_id, upto``: the highest offset this run
-    may read per partition.  Positions and limits have one row per topic
-    partition and become filters of the scan, so records read before are not
-    read again.
+    may read per partition.
     """
-    after = {(r.topic, r.partition_id): r.position for r in store.positions().collect()}
-    known = offsets_between((*key, position + 1, LAST_OFFSET) for key, position in after.items())
-    fresh = topic.where(known | ~offsets_between((*key, -LAST_OFFSET, LAST_OFFSET) for key in after))
-    if limits is not None:
-        fresh = fresh.where(offsets_between((r.topic, r.partition_id, -LAST_OFFSET, r.upto) for r in limits.collect()))
+    if limits is not None:  # computed once for both tables
+        limits = store.spark.createDataFrame(limits.collect(), limits.schema)
+    fresh = unread(topic, store.positions(), limits)
     hot = R.hot_fahrenheit(R.parse_readings(decode_records(fresh), "value", keep=[]))
     merged = TT.add_totals(store.totals(), TT.station_totals(hot))
     reached = fresh.groupBy("topic", "partition_id").agg(F.max("msg_offset").alias("position"))
