@@ -97,6 +97,14 @@ def offset_checks(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString().count("msg_offset")
 
 
+def test_rounds_check_each_record_once_however_many_partitions(spark):
+    topics = [records(spark, [(p, o, "north,40,50", NOON) for p in range(n) for o in range(4)]) for n in (2, 40)]
+    few, many = (offset_rounds(t, 2) for t in topics)
+    assert offset_checks(few[0]) == offset_checks(many[0])
+    assert [{(x.partition_id, x.msg_offset) for x in r.collect()} for r in many] == [
+        {(p, o) for p in range(40) for o in half} for half in ((0, 1), (2, 3))]
+
+
 def test_unread_records_are_those_after_the_positions(spark, monkeypatch):
     topic = records(spark, [(p, o, "north,40,50", NOON) for p in range(41) for o in range(4)])
     store = incremental.TotalsStore(spark, new_work_dir(spark, "unread-test"))
