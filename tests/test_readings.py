@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tests import model
+from thermoflow.functions.lines import not_plain
 from thermoflow.operators import readings as R
 from thermoflow.operators import totals as TT
 from thermoflow.plans import readings as P
@@ -145,3 +146,14 @@ def test_parse_and_report_match_model(spark, data_root, which):
             assert model.near_boundary(ts / n) or model.near_boundary(hs / n), station
     with pytest.raises(Exception, match="malformed record"):
         P.hot_station_report(spark, tables_dir).collect()
+
+
+def test_plain_lines_need_no_parse_and_malformed_ones_always_get_it(spark):
+    odd = ["a,31,50\u2028", "a,31,50\n", "a,31 ,50", "a,1.,2", "a,3 1,50", "a,31,50,"]
+    plain = ["a,31,50", "a b,-3.25,0.5", ",0,0", "two\nlines,1,2"]
+    lines = spark.createDataFrame([(x,) for x in [*(line for line, _ in LINES), *odd, *plain]], "value string")
+    doubtful = {r.value for r in lines.where(not_plain(lines.value)).collect()}
+    assert {line for line, expected in LINES if isinstance(expected, str)} | set(odd) <= doubtful
+    assert not doubtful & set(plain)
+    assert {r.value: r.reason for r in R.quarantine(lines, "value").collect()} == {
+        r.value: r.reason for r in R.classify_lines(lines).where("reason is not null").collect()}

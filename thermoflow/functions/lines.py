@@ -25,6 +25,15 @@ LINE_REASONS = ("null_value", "too_few_fields", "bad_temperature", "bad_humidity
 FIELDS = ("station", "temperature", "humidity", "reason")
 
 
+# Lines that are well-formed at first sight: a station and two plain decimal numbers.
+PLAIN_LINE = r"^[^,]*,-?[0-9]{1,15}(?:\.[0-9]{1,15})?,-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
+
+
+def not_plain(line: Column) -> Column:
+    """False for most well-formed lines and true for every malformed one, at a fraction of a parse."""
+    return ~F.coalesce(line.rlike(PLAIN_LINE), F.lit(False))
+
+
 def line_tokens(line: Column) -> Column:
     """At most four tokens: the three fields and the unparsed rest of the line.
 

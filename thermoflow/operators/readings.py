@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.lines import with_line_fields
+from thermoflow.functions.lines import not_plain, with_line_fields
 from thermoflow.functions.rows import select_where
 
 DEFAULT_THRESHOLD = 30.0
@@ -55,9 +55,13 @@ def parse_readings(df: DataFrame, line: Column | str = "value", keep: list[str]
 
 
 def quarantine(df: DataFrame, line: Column | str = "value", keep: list[str] | None = None) -> DataFrame:
-    """The malformed lines, with ``reason`` = the first failing check."""
+    """The malformed lines, with ``reason`` = the first failing check.
+
+    Lines that are plainly well-formed are left out before the rest is parsed.
+    """
     keep = list(keep if keep is not None else df.columns)
-    parsed = with_line_fields(df, line, prefix=_P)
+    doubtful = df.where(not_plain(F.col(line) if isinstance(line, str) else line))
+    parsed = with_line_fields(doubtful, line, prefix=_P)
     reason = F.col(f"{_P}reason")
     return select_where(parsed, reason.isNotNull(), [*keep, reason.alias("reason")])
 
