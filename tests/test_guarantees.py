@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermoflow.functions import json_fields as J
+from thermoflow.functions import lines as L
 from thermoflow.operators import changelog, codecs, models, totals
 from thermoflow.plans import incremental, streams
 from thermoflow.schemas import TOPIC_TABLE
@@ -86,6 +87,15 @@ def test_a_store_opened_again_goes_on_after_a_failed_run(spark):
     assert found.version == 3 and {r.station: r["count"] for r in found.totals().collect()} == {"s0": 4, "s1": 4}
 
 
+def test_plain_lines_are_parsed_without_splitting_them(spark, monkeypatch):
+    monkeypatch.setattr(L, "line_tokens", lambda line: F.array(F.raise_error(F.concat(F.lit("split "), line)).cast("string")))
+    frame = spark.createDataFrame([("north,-4.5,60",), (",31,0.25",)], "value string")
+    found = L.with_line_fields(frame, "value").drop("value").collect()
+    assert [tuple(r) for r in found] == [("north", -4.5, 60.0, None), ("", 31.0, 0.25, None)]
+    with pytest.raises(Exception, match="split north, 1,2"):
+        L.with_line_fields(spark.createDataFrame([("north, 1,2",)], "value string"), "value").collect()
+
+
 def test_landing_a_round_does_not_reorder_the_topic(spark, tmp_path):
     topic = records(spark, [(0, o, "north,40,50", NOON) for o in (1, 0, 2, 5, 3, 4)]).coalesce(1)
     for r, part in enumerate(offset_rounds(topic, 2)):

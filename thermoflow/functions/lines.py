@@ -9,7 +9,8 @@ handling or range check, so a decimal comma shifts the fields.
 Parsing is staged as successive projections (tokens, trimmed fields,
 numbers, reason) so that each step runs once per row: inside one ``CASE``
 expression Spark would re-evaluate the split and the regular expressions in
-every branch.
+every branch.  Most lines are plain, which one regular expression tells;
+their fields need no splitting, trimming or further checks.
 """
 
 from __future__ import annotations
@@ -26,12 +27,17 @@ FIELDS = ("station", "temperature", "humidity", "reason")
 
 
 # Lines that are well-formed at first sight: a station and two plain decimal numbers.
-PLAIN_LINE = r"^[^,]*,-?[0-9]{1,15}(?:\.[0-9]{1,15})?,-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
+PLAIN_LINE = r"^[^,]*+,-?[0-9]{1,15}+(?:\.[0-9]{1,15}+)?+,-?[0-9]{1,15}+(?:\.[0-9]{1,15}+)?+\z"
+
+
+def is_plain(line: Column) -> Column:
+    """True for most well-formed lines and false for every malformed one, at a fraction of a parse."""
+    return F.coalesce(line.rlike(PLAIN_LINE), F.lit(False))
 
 
 def not_plain(line: Column) -> Column:
-    """False for most well-formed lines and true for every malformed one, at a fraction of a parse."""
-    return ~F.coalesce(line.rlike(PLAIN_LINE), F.lit(False))
+    """The lines that only a full parse can judge."""
+    return ~is_plain(line)
 
 
 def line_tokens(line: Column) -> Column:
@@ -60,11 +66,19 @@ def with_line_fields(df: DataFrame, line: Column | str, prefix: str = "") -> Dat
     check otherwise; the reading columns are then null.
     """
     line_col = F.col(line) if isinstance(line, str) else line
-    tok = df.withColumn("_tok", line_tokens(line_col)).withColumn("_null", line_col.isNull())
-    texts = tok.select("*", F.size("_tok").alias("_n"), java_trim(F.get("_tok", 1)).alias("_ttxt"),
-                       java_trim(F.get("_tok", 2)).alias("_htxt"))
-    nums = texts.select("*", trimmed_number(F.col("_ttxt")).alias("_t"), trimmed_number(F.col("_htxt")).alias("_h"))
-    reason = (F.when(F.col("_null"), F.lit("null_value"))
+    plain = F.col("_plain")
+    seen = df.withColumn("_line_text", line_col).withColumn("_plain", is_plain(F.col("_line_text")))
+    text = F.col("_line_text")
+    tok = seen.withColumn("_tok", F.when(~plain, line_tokens(text)))
+    texts = tok.select(
+        "*", F.when(plain, 3).otherwise(F.size("_tok")).alias("_n"),
+        F.when(plain, F.substring_index(text, ",", 1)).otherwise(F.get("_tok", 0)).alias("_station"),
+        F.when(plain, F.substring_index(F.substring_index(text, ",", 2), ",", -1))
+        .otherwise(java_trim(F.get("_tok", 1))).alias("_ttxt"),
+        F.when(plain, F.substring_index(text, ",", -1)).otherwise(java_trim(F.get("_tok", 2))).alias("_htxt"))
+    nums = texts.select("*", *[F.when(plain, F.col(t).try_cast("double")).otherwise(trimmed_number(F.col(t))).alias(n)
+                               for t, n in (("_ttxt", "_t"), ("_htxt", "_h"))])
+    reason = (F.when(text.isNull(), F.lit("null_value"))
               .when(F.col("_n") < 3, F.lit("too_few_fields"))
               .when(F.col("_t").isNull(), F.lit("bad_temperature"))
               .when(F.col("_h").isNull(), F.lit("bad_humidity")))
@@ -72,7 +86,7 @@ def with_line_fields(df: DataFrame, line: Column | str, prefix: str = "") -> Dat
     ok = F.col("_reason").isNull()
     return with_reason.select(
         *[F.col(c) for c in df.columns],
-        F.when(ok, F.get("_tok", 0)).alias(f"{prefix}station"),
+        F.when(ok, F.col("_station")).alias(f"{prefix}station"),
         F.when(ok, F.col("_t")).alias(f"{prefix}temperature"),
         F.when(ok, F.col("_h")).alias(f"{prefix}humidity"),
         F.col("_reason").alias(f"{prefix}reason"),
