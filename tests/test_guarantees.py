@@ -16,7 +16,7 @@ from thermoflow.operators import changelog, codecs, models, totals
 from thermoflow.plans import incremental, streams
 from thermoflow.schemas import TOPIC_TABLE
 from thermoflow.session import new_work_dir
-from thermoflow.sources.landing import land_topic_round, offset_rounds
+from thermoflow.sources.landing import land_topic, land_topic_round, offset_rounds, round_folder
 from thermoflow.sources.topics import decode_records
 from thermoflow.streaming import reports
 
@@ -103,6 +103,18 @@ def test_landing_a_round_does_not_reorder_the_topic(spark, tmp_path):
         assert [x.msg_offset for x in landed.collect()] == [[1, 0, 2], [5, 3, 4]][r]
 
 
+def test_a_topic_lands_in_the_same_rounds_when_all_are_written_at_once(spark, tmp_path):
+    sizes = (1, 2, 5, 6, 7)
+    topic = records(spark, [(p, 10 * p + o, "north,40,50", NOON) for p, n in enumerate(sizes) for o in range(n)])
+    land_topic(topic, f"{tmp_path}/landing", 3)
+    for r, part in enumerate(offset_rounds(topic, 3)):
+        landed = spark.read.parquet(round_folder(f"{tmp_path}/landing", r))
+        assert landed.columns == topic.columns
+        assert sorted(landed.collect()) == sorted(part.collect())
+    land_topic(topic.where("partition_id = 0"), f"{tmp_path}/one", 3)
+    assert [spark.read.parquet(round_folder(f"{tmp_path}/one", r)).count() for r in range(3)] == [0, 0, 1]
+
+
 def offset_checks(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString().count("msg_offset")
 
